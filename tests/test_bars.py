@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_matches_sql, spark_rows
+from conftest import assert_matches_sql
 from tickforge.operators import bars as B
 from tickforge.plans import bars as PB
 from tickforge.schemas import SILVER_SCHEMA
@@ -53,5 +53,12 @@ def test_bar_edge_cases(spark):
 
 def test_bars_ignore_partitioning(spark, sf001):
     trades = spark.read.parquet(f"{sf001}/trades.parquet")
-    # Volumes are double sums, so they agree to rounding (12 significant digits).
-    assert spark_rows(B.ohlcv(trades.repartition(1))) == spark_rows(B.ohlcv(trades.repartition(7, "price")))
+    one = {(r.symbol, r.window_start): r for r in B.ohlcv(trades.repartition(1)).collect()}
+    many = {(r.symbol, r.window_start): r for r in B.ohlcv(trades.repartition(7, "price")).collect()}
+    assert one.keys() == many.keys()
+    for key, a in one.items():
+        b = many[key]
+        assert (a.open, a.high, a.low, a.close) == (b.open, b.high, b.low, b.close) or \
+            repr((a.open, a.high, a.low, a.close)) == repr((b.open, b.high, b.low, b.close))
+        # Volumes are double sums, so they agree to rounding only.
+        assert a.total_volume == pytest.approx(b.total_volume, rel=1e-12, nan_ok=True)
