@@ -61,4 +61,7 @@ def test_bars_ignore_partitioning(spark, sf001):
         assert (a.open, a.high, a.low, a.close) == (b.open, b.high, b.low, b.close) or \
             repr((a.open, a.high, a.low, a.close)) == repr((b.open, b.high, b.low, b.close))
         # Volumes are double sums, so they agree to rounding only.
-        assert a.total_volume == pytest.approx(b.total_volume, rel=1e-12, nan_ok=True)
+        if a.total_volume is None or b.total_volume is None:
+            assert a.total_volume is b.total_volume
+        else:
+            assert a.total_volume == pytest.approx(b.total_volume, rel=1e-12, nan_ok=True)
