@@ -82,11 +82,34 @@ def duck(data_dir: str):
     return con
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_off(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Match leftover rows that agree up to floating-point rounding of sums."""
+    extra_rows = list(extra.elements())
+    unmatched = Counter()
+    for row in missing.elements():
+        for i, cand in enumerate(extra_rows):
+            if _close(row, cand):
+                del extra_rows[i]
+                break
+        else:
+            unmatched[row] += 1
+    return unmatched, Counter(extra_rows)
+
+
 def assert_matches_sql(df, data_dir: str, sql: str):
-    """The DataFrame holds exactly the rows (as a multiset) the SQL returns in DuckDB."""
+    """The DataFrame holds exactly the rows (as a multiset) the SQL returns in DuckDB;
+    doubles agree to a relative 1e-9."""
     got = spark_rows(df)
     want = duck_rows(duck(data_dir), sql, df.columns)
-    missing, extra = want - got, got - want
+    missing, extra = _pair_off(want - got, got - want)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}")

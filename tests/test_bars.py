@@ -65,3 +65,14 @@ def test_bars_ignore_partitioning(spark, sf001):
             assert a.total_volume is b.total_volume
         else:
             assert a.total_volume == pytest.approx(b.total_volume, rel=1e-12, nan_ok=True)
+
+
+@pytest.mark.parametrize("plan,sql", [
+    (PB.bar_rollup, PB.BAR_ROLLUP_SQL),
+    (PB.bar_invariant_violations, PB.BAR_INVARIANT_VIOLATIONS_SQL),
+    (PB.gold_reconciliation, PB.GOLD_RECONCILIATION_SQL),
+], ids=["bar_rollup", "bar_invariant_violations", "gold_reconciliation"])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_gold_checks_match_sql(spark, request, folder, plan, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(plan(spark, data_dir), data_dir, sql)
