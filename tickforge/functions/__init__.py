@@ -1,6 +1,6 @@
 """Column functions: JSON payload access, time, numbers and display text."""
 
-from tickforge.functions.json import feed_payload, payload_field, payload_is_object
+from tickforge.functions.json import feed_payload, is_object, parse, typed_member
 from tickforge.functions.scalars import (
     alert_text, base_asset, clock_label, event_time, money, normalize_symbol,
     pair_label, plottable, status_label, timestamp_text, to_number, utc_text,
@@ -8,6 +8,6 @@ from tickforge.functions.scalars import (
 
 __all__ = [
     "alert_text", "base_asset", "clock_label", "event_time", "feed_payload", "money",
-    "normalize_symbol", "pair_label", "payload_field", "payload_is_object", "plottable",
+    "is_object", "normalize_symbol", "pair_label", "parse", "plottable", "typed_member",
     "status_label", "timestamp_text", "to_number", "utc_text",
 ]

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from tickforge.functions.json import as_object, feed_payload, payload_field
+from tickforge.functions.json import is_object, member, parse, typed_value
 from tickforge.functions.scalars import event_time, to_number
 from tickforge.schemas import SILVER_SCHEMA
 
@@ -30,18 +30,34 @@ def classify_messages(feed: DataFrame, value_col: str = "value") -> DataFrame:
     else the message itself. A message is malformed when it is not a JSON
     object or its payload is not one (``"data": null`` included); it is a trade
     when the payload's ``e`` is the JSON string ``trade``.
+
+    Each step is its own column, so the message is parsed once and every
+    variant lookup runs once per row.
     """
-    message, payload = feed_payload(F.col(value_col).cast("string"))
-    payload_map = as_object(payload)
-    event_type = payload_field(payload_map, "e", "string")
-    outcome = (F.when(message.isNull() | payload_map.isNull(), F.lit(MALFORMED))
-               .when(event_type == TRADE_EVENT, F.lit(TRADE))
+    staged = (feed.withColumn("_msg", parse(F.col(value_col).cast("string")))
+              .withColumn("_data", member(F.col("_msg"), "data")))
+    staged = staged.withColumn("payload", F.when(F.col("_data").isNotNull(), F.col("_data"))
+                               .otherwise(F.col("_msg")))
+    staged = (staged.withColumn("_ok", F.coalesce(is_object(F.col("_msg")) & is_object(F.col("payload")),
+                                                  F.lit(False)))
+              .withColumn("_e", member(F.col("payload"), "e")))
+    staged = staged.withColumn("event_type", F.when(F.col("_ok"), typed_value(F.col("_e"), "string")))
+    outcome = (F.when(~F.col("_ok"), F.lit(MALFORMED))
+               .when(F.col("event_type") == TRADE_EVENT, F.lit(TRADE))
                .otherwise(F.lit(OTHER)))
-    return feed.withColumns({
-        "outcome": outcome,
-        "event_type": F.when(payload_map.isNotNull(), event_type),
-        "payload": payload,
-    })
+    return staged.withColumn("outcome", outcome).drop("_msg", "_data", "_ok", "_e")
+
+
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep rows where ``condition`` holds, evaluated on the columns as computed.
+
+    A plain filter on a column derived from JSON parsing is pushed below the
+    projection and inlined, which parses every message again. Keeping rows
+    through a generator (one copy when true, none otherwise) leaves the
+    condition where it is, after the parse.
+    """
+    keep = F.explode(F.when(condition, F.array(F.lit(True))))
+    return df.select("*", keep.alias("_kept")).drop("_kept")
 
 
 def triage(feed: DataFrame) -> DataFrame:
@@ -51,33 +67,51 @@ def triage(feed: DataFrame) -> DataFrame:
 
 def keep_trades(feed: DataFrame) -> DataFrame:
     """Published Bronze records: trade payloads as JSON text, copies included."""
-    return (classify_messages(feed)
-            .where(F.col("outcome") == TRADE)
-            .select("broker_partition", "broker_offset", F.to_json("payload").alias("payload")))
+    kept = rows_where(classify_messages(feed), F.col("outcome") == TRADE)
+    return kept.select("broker_partition", "broker_offset", F.to_json("payload").alias("payload"))
 
 
-def parse_trades(bronze: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Typed Silver trades from Bronze payload text.
+# Payload keys read into Silver, with their JSON kinds.
+TRADE_KEYS = (("E", "integer"), ("s", "string"), ("p", "string"), ("q", "string"), ("m", "boolean"),
+              ("t", "integer"))
+
+
+def trades_from_payload(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Silver rows read from a trade payload variant column.
 
     ``E`` (integer epoch ms) becomes ``timestamp``, ``s`` the symbol as sent,
     ``p`` and ``q`` decimal strings become doubles, ``m`` and ``t`` pass
     through. A value of the wrong JSON type reads as null; keys are
     case-sensitive, so ``T`` and ``M`` are ignored.
     """
-    payload_map = as_object(F.try_parse_json(F.col(payload_col).cast("string")))
-    return bronze.select(
-        event_time(payload_field(payload_map, "E", "integer")).alias("timestamp"),
-        payload_field(payload_map, "s", "string").alias("symbol"),
-        to_number(payload_field(payload_map, "p", "string")).alias("price"),
-        to_number(payload_field(payload_map, "q", "string")).alias("volume"),
-        payload_field(payload_map, "m", "boolean").alias("m"),
-        payload_field(payload_map, "t", "integer").alias("trade_id"),
+    keys = df.select(*[member(F.col(payload_col), k).alias(f"_{k}_") for k, _ in TRADE_KEYS])
+    kind = dict(TRADE_KEYS)
+
+    def typed(k: str) -> Column:
+        return typed_value(F.col(f"_{k}_"), kind[k])
+    return keys.select(
+        event_time(typed("E")).alias("timestamp"),
+        typed("s").alias("symbol"),
+        to_number(typed("p")).alias("price"),
+        to_number(typed("q")).alias("volume"),
+        typed("m").alias("m"),
+        typed("t").alias("trade_id"),
     )
 
 
-def feed_to_silver(feed: DataFrame) -> DataFrame:
-    """Feed messages straight to Silver rows (unwrap, keep trades, parse)."""
-    return parse_trades(keep_trades(feed))
+def parse_trades(bronze: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Typed Silver trades from Bronze payload text."""
+    return trades_from_payload(bronze.select(parse(F.col(payload_col).cast("string")).alias("_payload")),
+                               "_payload")
+
+
+def feed_to_silver(feed: DataFrame, value_col: str = "value") -> DataFrame:
+    """Feed messages straight to Silver rows: unwrap, keep trades, read their fields.
+
+    Each message is parsed once; the payload variant feeds the field reads.
+    """
+    kept = rows_where(classify_messages(feed, value_col), F.col("outcome") == TRADE)
+    return trades_from_payload(kept)
 
 
 def select_symbols(trades: DataFrame, symbols: Iterable[str] = DEFAULT_SYMBOLS) -> DataFrame:
