@@ -6,4 +6,12 @@ Structured Streaming jobs (``streaming``) and named, ready-to-run query plans
 over a folder of tables (``plans``).
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside tasks (pandas group functions) travel to executors by
+# value, so workers run them without this package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -27,18 +27,13 @@ Flagging
 from __future__ import annotations
 
 import math
-import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickforge.session import materialize
 
-# The grouped pandas functions below travel to executors by value, so workers
-# run them without having this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEATURES = ("close", "total_volume")
 TREES = 100
@@ -188,11 +183,9 @@ def fit_forest(features: DataFrame, trees: int = TREES, sample_size: int = SAMPL
     return samples.groupBy("symbol").applyInPandas(_fit_symbol, NODE_SCHEMA)
 
 
-def _score_group(bars: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-    if bars.empty or nodes.empty:
-        return pd.DataFrame({"symbol": pd.Series(dtype=object), "window_start": pd.Series(dtype="datetime64[us]"),
-                             "score": pd.Series(dtype=float)})
-    X = bars[list(FEATURES)].to_numpy(dtype=float)
+def mean_path_lengths(nodes: pd.DataFrame | dict, X: np.ndarray) -> np.ndarray:
+    """Mean isolation path length of each row of ``X`` over all trees of ``nodes``."""
+    nodes = pd.DataFrame(nodes).sort_values(["tree", "node"], kind="mergesort")
     rows = np.arange(len(X))
     total = np.zeros(len(X))
     width = int(nodes["node"].max()) + 1
@@ -219,8 +212,20 @@ def _score_group(bars: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
             at = np.where(inner, np.where(go_left, left[at], right[at]), at)
         total += leaf_path[at]
         n_trees += 1
-    k = int(nodes["sample_size"].iloc[0])
-    score = np.power(2.0, -(total / n_trees) / average_path([k])[0])
+    return total / n_trees
+
+
+def isolation_scores(nodes: pd.DataFrame | dict, X: np.ndarray, sample_size: int) -> np.ndarray:
+    """Scores ``2 ** (-mean path length / c(sample_size))``."""
+    return np.power(2.0, -mean_path_lengths(nodes, X) / average_path([sample_size])[0])
+
+
+def _score_group(bars: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+    if bars.empty or nodes.empty:
+        return pd.DataFrame({"symbol": pd.Series(dtype=object), "window_start": pd.Series(dtype="datetime64[us]"),
+                             "score": pd.Series(dtype=float)})
+    X = bars[list(FEATURES)].to_numpy(dtype=float)
+    score = isolation_scores(nodes, X, int(nodes["sample_size"].iloc[0]))
     return pd.DataFrame({"symbol": bars["symbol"].to_numpy(), "window_start": bars["window_start"].to_numpy(),
                          "score": score})
 

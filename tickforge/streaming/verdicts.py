@@ -1,0 +1,156 @@
+"""Per-commit anomaly verdicts: refit every affected symbol on each Gold commit.
+
+Committed bar rows arrive as a stream in commit order. For each symbol a
+bounded state is kept:
+
+* the bar count and the newest bar;
+* the forest pool: the ``trees * sample_size`` bars with the smallest key
+  hash so far (a uniform sample of the symbol's bars), from which each tree
+  takes its ``sample_size`` smallest per-tree hashes, as the batch fit does;
+* the score sample: the ``THRESHOLD_SAMPLE`` bars with the smallest key hash,
+  whose scores give the 95th percentile. Up to that many bars it holds every
+  bar, so the percentile is exact; beyond it the percentile is taken from a
+  uniform sample of that size.
+
+On each commit that adds bars to a symbol, its forest is regrown from the
+pool, the newest bar is scored against the percentile, and one verdict row is
+emitted. The verdict of a symbol stands until its next verdict row. A flagged
+newest bar that has not been alerted before becomes an alert.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tickforge.operators import forest as FO
+from tickforge.operators.anomaly import ALERT_STATUS, ALERT_TITLE
+from tickforge.functions.scalars import alert_text
+from tickforge.operators.market import READY_BARS, SCORED_BARS
+
+
+THRESHOLD_SAMPLE = 4096
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+VERDICT_SCHEMA = ("symbol string, version bigint, window_start timestamp, close double, n_bars bigint, "
+                  "anomaly_detected boolean, new_alert boolean")
+STATE_SCHEMA = ("n long, newest_us long, newest_close double, newest_volume double, last_alert_us long, "
+                "pool_key array<long>, pool_us array<long>, pool_close array<double>, pool_volume array<double>, "
+                "thr_key array<long>, thr_us array<long>, thr_close array<double>, thr_volume array<double>")
+
+
+def commit_rows(bars: DataFrame, commits: DataFrame) -> DataFrame:
+    """Listed bar rows with what the per-commit replay needs.
+
+    ``is_new`` marks the first listed version of each (symbol, window_start);
+    ``key`` is the bar's sampling hash. Null symbols are not scored.
+    """
+    from pyspark.sql import Window
+    listed = bars.join(commits.select(F.col("version").alias("commit_version")), "commit_version", "left_semi")
+    first = Window.partitionBy("symbol", "window_start").orderBy("commit_version")
+    return (listed.where(F.col("symbol").isNotNull())
+            .withColumn("is_new", F.row_number().over(first) == 1)
+            .select("symbol", "window_start", "commit_version", "is_new",
+                    *[F.when(F.col(c).isNull() | F.isnan(c), F.lit(0.0)).otherwise(F.col(c)).alias(c)
+                      for c in FO.FEATURES],
+                    F.xxhash64(F.lit(FO.SEED), F.col("symbol"), F.col("window_start")).alias("key"),
+                    F.xxhash64(F.lit(FO.SEED), F.col("symbol")).alias("symbol_seed")))
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: a well-spread 64-bit hash of each value."""
+    with np.errstate(over="ignore"):
+        z = x + _GOLDEN
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+
+def _keep_smallest(keys, cols, new_keys, new_cols, limit):
+    """Merge new rows (replacing equal keys) and keep the ``limit`` smallest unsigned keys."""
+    keys = np.concatenate([keys, new_keys])
+    cols = [np.concatenate([a, b]) for a, b in zip(cols, new_cols)]
+    _, last = np.unique(keys[::-1], return_index=True)
+    pick = len(keys) - 1 - last
+    keys, cols = keys[pick], [c[pick] for c in cols]
+    order = np.argsort(keys.view(np.uint64), kind="stable")[:limit]
+    return keys[order], [c[order] for c in cols]
+
+
+def _verdict(pool, thr, newest, n, symbol_seed, trees, sample_size):
+    keys, us, close, volume = pool
+    k = min(sample_size, len(keys))
+    per_tree = _mix(keys.view(np.uint64)[None, :] ^ (np.arange(1, trees + 1, dtype=np.uint64)[:, None] * _GOLDEN))
+    picks = np.argsort(per_tree, axis=1, kind="stable")[:, :k]
+    tree_ids = np.repeat(np.arange(trees), k)
+    idx = picks.reshape(-1)
+    order = np.lexsort((us[idx], tree_ids))
+    tree_ids, idx = tree_ids[order], idx[order]
+    X = np.column_stack([close[idx], volume[idx]])
+    rng = np.random.default_rng(int(symbol_seed) & 0xFFFFFFFFFFFFFFFF)
+    nodes = FO.grow_forest(tree_ids.astype(np.int64), X, rng, int(math.ceil(math.log2(max(k, 2)))))
+    sample = np.column_stack([thr[2], thr[3]])
+    scores = FO.isolation_scores(nodes, np.vstack([sample, [newest]]), k)
+    threshold = np.percentile(scores[:-1], 100 * (1 - FO.CONTAMINATION))
+    return bool(scores[-1] > threshold)
+
+
+def _replay(key, batches, state):
+    symbol = key[0]
+    rows = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        (n, newest_us, newest_close, newest_volume, last_alert_us, *arrays) = state.get
+        arrays = [np.asarray(a, dtype=np.int64 if i % 4 < 2 else float) for i, a in enumerate(arrays)]
+    else:
+        n, newest_us, newest_close, newest_volume, last_alert_us = 0, -(2 ** 63), 0.0, 0.0, -(2 ** 63)
+        arrays = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0)] * 2
+    pool, thr = arrays[:4], arrays[4:]
+    rows["us"] = rows["window_start"].astype("datetime64[us]").astype(np.int64)
+    out = []
+    seed = int(rows["symbol_seed"].iloc[0])
+    for version, part in rows.sort_values(["commit_version", "us"]).groupby("commit_version", sort=True):
+        n += int(part["is_new"].sum())
+        top = part.loc[part["us"].idxmax()]
+        if top["us"] >= newest_us:
+            newest_us, newest_close, newest_volume = int(top["us"]), float(top["close"]), float(top["total_volume"])
+        new = [part["key"].to_numpy(np.int64), part["us"].to_numpy(np.int64),
+               part["close"].to_numpy(float), part["total_volume"].to_numpy(float)]
+        k0, c0 = _keep_smallest(pool[0], pool[1:], new[0], new[1:], FO.TREES * FO.SAMPLE_SIZE)
+        pool = [k0, *c0]
+        k1, c1 = _keep_smallest(thr[0], thr[1:], new[0], new[1:], THRESHOLD_SAMPLE)
+        thr = [k1, *c1]
+        if n < READY_BARS:
+            continue
+        flagged = n >= SCORED_BARS and _verdict(pool, thr, [newest_close, newest_volume], n, seed,
+                                                 FO.TREES, FO.SAMPLE_SIZE)
+        fresh = flagged and newest_us != last_alert_us
+        if fresh:
+            last_alert_us = newest_us
+        out.append((symbol, int(version), pd.Timestamp(newest_us, unit="us"), newest_close, n, flagged, fresh))
+    state.update((n, newest_us, newest_close, newest_volume, last_alert_us,
+                  *[a.tolist() for a in pool], *[a.tolist() for a in thr]))
+    if out:
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in VERDICT_SCHEMA.split(", ")])
+
+
+def commit_verdicts(rows_stream: DataFrame) -> DataFrame:
+    """Verdict rows, one per symbol and commit that added bars to it.
+
+    ``rows_stream`` carries the columns of ``commit_rows`` and delivers commits
+    in version order.
+    """
+    return (rows_stream.groupBy("symbol")
+            .applyInPandasWithState(_replay, VERDICT_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def alerts_from_verdicts(verdicts: DataFrame, title: str = ALERT_TITLE) -> DataFrame:
+    """Alert rows for verdicts that newly flag a symbol's newest bar."""
+    return (verdicts.where(F.col("new_alert"))
+            .select("symbol", "window_start", "close", F.lit(ALERT_STATUS).alias("status"),
+                    alert_text("symbol", F.lit(ALERT_STATUS), "close", title).alias("message"),
+                    F.col("version").alias("commit_version")))
