@@ -113,14 +113,17 @@ def grow_forest(tree: np.ndarray, X: np.ndarray, rng: np.random.Generator, max_d
         idx = np.flatnonzero(active)
         if len(idx) == 0:
             break
-        keys, inv = np.unique(tree[idx] * space + node[idx], return_inverse=True)
+        raw = tree[idx] * space + node[idx]
+        order = np.argsort(raw, kind="stable")
+        idx, raw = idx[order], raw[order]
+        starts = np.flatnonzero(np.r_[True, raw[1:] != raw[:-1]])
+        keys = raw[starts]
         groups = len(keys)
-        count = np.bincount(inv, minlength=groups)
-        lo = np.full((groups, n_features), np.inf)
-        hi = np.full((groups, n_features), -np.inf)
-        for f in range(n_features):
-            np.minimum.at(lo[:, f], inv, X[idx, f])
-            np.maximum.at(hi[:, f], inv, X[idx, f])
+        inv = np.repeat(np.arange(groups), np.diff(np.r_[starts, len(raw)]))
+        count = np.diff(np.r_[starts, len(raw)])
+        values = X[idx]
+        lo = np.minimum.reduceat(values, starts, axis=0)
+        hi = np.maximum.reduceat(values, starts, axis=0)
         usable = hi > lo
         n_usable = usable.sum(axis=1)
         split = (count > 1) & (n_usable > 0) & (depth < max_depth)
