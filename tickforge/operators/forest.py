@@ -32,7 +32,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tickforge.session import materialize
 
 
 FEATURES = ("close", "total_volume")
@@ -59,9 +58,13 @@ def bar_features(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("symbol").isNotNull()).select("symbol", "window_start", *[zero(c) for c in FEATURES])
 
 
-def unit_hash(*cols: Column) -> Column:
-    """A uniform number in [0, 1) derived from a 64-bit hash of the columns."""
-    return F.xxhash64(*cols).bitwiseAND(F.lit(_MASK53)).cast("double") / float(1 << 53)
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition the input of a CPU-heavy Python stage across the cluster's cores.
+
+    Adaptive execution would merge these small shuffles into a few partitions
+    and run the NumPy work serially; an explicit partition count keeps it parallel.
+    """
+    return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism, *cols)
 
 
 def smallest_by_hash(df: DataFrame, groups: list[str], u: str, k: str, n: str, tiebreak: list[str]) -> DataFrame:
@@ -79,6 +82,7 @@ def smallest_by_hash(df: DataFrame, groups: list[str], u: str, k: str, n: str, t
                    F.min(F.least(F.col(k), F.col(n))).alias("_need")))
     short = passed.where(F.col("_got") < F.col("_need")).select(*groups)
     kept = df.where(F.col(u) < thr).unionByName(df.where(F.col(u) >= thr).join(short, groups, "left_semi"))
+    kept = spread(kept, *groups)
     order = Window.partitionBy(*groups).orderBy(F.col(u), *[F.col(c) for c in tiebreak])
     return kept.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= F.col(k)).drop("_rank")
 
@@ -153,69 +157,128 @@ def grow_forest(tree: np.ndarray, X: np.ndarray, rng: np.random.Generator, max_d
     return {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
 
 
-def _fit_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Grow all trees of one symbol from its per-tree samples (at most trees x sample_size rows)."""
-    pdf = pdf.sort_values(["tree", "window_start", *FEATURES], kind="mergesort")
-    tree = pdf["tree"].to_numpy(dtype=np.int64)
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mix64(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: a well-spread 64-bit hash of each unsigned value."""
+    with np.errstate(over="ignore"):
+        z = x + _GOLDEN
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+
+def forest_from_pool(keys: np.ndarray, starts: np.ndarray, X: np.ndarray, symbol_seed: int,
+                     trees: int = TREES, sample_size: int = SAMPLE_SIZE) -> tuple[dict, int]:
+    """Grow a symbol's forest from its pool of bars.
+
+    Tree ``t`` takes the ``sample_size`` pool bars with the smallest
+    ``mix64(key ^ (t + 1) * golden)``, a uniform sample without replacement.
+    Samples are ordered by bar start before growing, so the forest depends
+    only on the bars. Returns the nodes and the per-tree sample size.
+    """
+    k = min(sample_size, len(keys))
+    salts = np.arange(1, trees + 1, dtype=np.uint64)[:, None] * _GOLDEN
+    with np.errstate(over="ignore"):
+        per_tree = mix64(np.asarray(keys, dtype=np.int64).view(np.uint64)[None, :] ^ salts)
+    picks = np.argsort(per_tree, axis=1, kind="stable")[:, :k]
+    tree_ids = np.repeat(np.arange(trees, dtype=np.int64), k)
+    idx = picks.reshape(-1)
+    order = np.lexsort((X[idx, 1], X[idx, 0], starts[idx], tree_ids))
+    tree_ids, idx = tree_ids[order], idx[order]
+    rng = np.random.default_rng(int(symbol_seed) & 0xFFFFFFFFFFFFFFFF)
+    nodes = grow_forest(tree_ids, X[idx], rng, int(math.ceil(math.log2(max(k, 2)))))
+    return nodes, k
+
+
+def _fit_pool(pdf: pd.DataFrame, trees: int, sample_size: int) -> pd.DataFrame:
+    """Grow one symbol's forest from its pool (at most trees x sample_size bars)."""
+    starts = pdf["window_start"].astype("datetime64[us]").astype(np.int64).to_numpy()
     X = pdf[list(FEATURES)].to_numpy(dtype=float)
-    k = int(np.bincount(tree).max())
-    rng = np.random.default_rng(int(pdf["symbol_seed"].iloc[0]) & 0xFFFFFFFFFFFFFFFF)
-    nodes = grow_forest(tree, X, rng, int(math.ceil(math.log2(max(k, 2)))))
+    nodes, k = forest_from_pool(pdf["key"].to_numpy(np.int64), starts, X, int(pdf["symbol_seed"].iloc[0]),
+                                trees, sample_size)
     out = pd.DataFrame(nodes)
     out.insert(0, "symbol", pdf["symbol"].iloc[0])
     out["sample_size"] = np.int32(k)
     return out[[c.split()[0] for c in NODE_SCHEMA.split(", ")]]
 
 
+def bar_key(seed: int = SEED) -> Column:
+    """The sampling hash of a bar: 64 bits from ``(seed, symbol, window_start)``, ordered unsigned."""
+    return F.xxhash64(F.lit(seed), F.col("symbol"), F.col("window_start"))
+
+
+def symbol_seed(seed: int = SEED) -> Column:
+    return F.xxhash64(F.lit(seed), F.col("symbol"))
+
+
 def fit_forest(features: DataFrame, trees: int = TREES, sample_size: int = SAMPLE_SIZE,
                seed: int = SEED, min_bars: int = MIN_BARS) -> DataFrame:
-    """Node table of one forest per symbol with at least ``min_bars`` bars."""
+    """Node table of one forest per symbol with at least ``min_bars`` bars.
+
+    Each symbol keeps the ``trees * sample_size`` bars with the smallest bar
+    hash (unsigned order), a uniform sample without replacement; one grouped
+    call per symbol then grows all its trees from that bounded pool.
+    """
     counts = features.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_bars)
     pool_size = trees * sample_size
-    f = (features.join(counts, "symbol")
-         .withColumn("k", F.least(F.col("n"), F.lit(pool_size)))
-         .withColumn("u", unit_hash(F.lit(seed), F.col("symbol"), F.col("window_start"))))
-    pool = materialize(smallest_by_hash(f, ["symbol"], "u", "k", "n", ["window_start"]))
-    per_tree = (pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-                .withColumn("n", F.least(F.col("n"), F.lit(pool_size)))
-                .withColumn("k", F.least(F.col("n"), F.lit(sample_size)))
-                .withColumn("u", unit_hash(F.lit(seed), F.col("symbol"), F.col("tree"), F.col("window_start"))))
-    samples = smallest_by_hash(per_tree, ["symbol", "tree"], "u", "k", "n", ["window_start"])
-    samples = samples.select("symbol", "tree", "window_start", *FEATURES,
-                             F.xxhash64(F.lit(seed), F.col("symbol")).alias("symbol_seed"))
-    return samples.groupBy("symbol").applyInPandas(_fit_symbol, NODE_SCHEMA)
+    keyed = (features.join(counts, "symbol")
+             .withColumn("key", bar_key(seed))
+             .withColumn("k", F.least(F.col("n"), F.lit(pool_size)))
+             .withColumn("u", F.shiftrightunsigned("key", 11).cast("double") / float(1 << 53))
+             .withColumn("_ukey", F.col("key").bitwiseXOR(F.lit(-(1 << 63)))))
+    pool = (smallest_by_hash(keyed, ["symbol"], "u", "k", "n", ["_ukey"])
+            .select("symbol", "window_start", *FEATURES, "key", symbol_seed(seed).alias("symbol_seed")))
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _fit_pool(pdf, trees, sample_size)
+    return pool.groupBy("symbol").applyInPandas(fit, NODE_SCHEMA)
+
+
+SCORE_CHUNK_ROWS = 8192  # rows traversed together (rows x trees node indexes in memory)
 
 
 def mean_path_lengths(nodes: pd.DataFrame | dict, X: np.ndarray) -> np.ndarray:
-    """Mean isolation path length of each row of ``X`` over all trees of ``nodes``."""
-    nodes = pd.DataFrame(nodes).sort_values(["tree", "node"], kind="mergesort")
-    rows = np.arange(len(X))
-    total = np.zeros(len(X))
-    width = int(nodes["node"].max()) + 1
-    n_trees = 0
-    for _, nd in nodes.groupby("tree", sort=True):
-        ids = nd["node"].to_numpy()
-        feature = np.full(width, -1, dtype=np.int64)
-        cut = np.zeros(width)
-        left = np.zeros(width, dtype=np.int64)
-        right = np.zeros(width, dtype=np.int64)
-        leaf_path = np.zeros(width)
-        feature[ids] = nd["feature"].to_numpy()
-        cut[ids] = nd["threshold"].to_numpy(dtype=float)
-        left[ids] = nd["left"].to_numpy()
-        right[ids] = nd["right"].to_numpy()
-        leaf_path[ids] = nd["depth"].to_numpy(dtype=float) + average_path(nd["size"].to_numpy())
-        at = np.zeros(len(X), dtype=np.int64)
-        for _ in range(int(nd["depth"].max()) + 1):
+    """Mean isolation path length of each row of ``X`` over all trees of ``nodes``.
+
+    All trees are walked together, one level per step, on a rows x trees
+    array of node indexes.
+    """
+    nd = {k: np.asarray(v) for k, v in (nodes.items() if isinstance(nodes, dict) else nodes.items())}
+    tree, node = nd["tree"].astype(np.int64), nd["node"].astype(np.int64)
+    n_trees, width = int(tree.max()) + 1, int(node.max()) + 1
+    feature = np.full((n_trees, width), -1, dtype=np.int64)
+    cut = np.zeros((n_trees, width))
+    left = np.zeros((n_trees, width), dtype=np.int64)
+    right = np.zeros((n_trees, width), dtype=np.int64)
+    leaf_path = np.zeros((n_trees, width))
+    feature[tree, node] = nd["feature"]
+    cut[tree, node] = nd["threshold"]
+    left[tree, node] = nd["left"]
+    right[tree, node] = nd["right"]
+    leaf_path[tree, node] = nd["depth"] + average_path(nd["size"])
+    levels = int(nd["depth"].max()) + 1
+    # Flat indexes: entry (tree, node) sits at tree * width + node.
+    feature, cut, leaf_path = feature.ravel(), cut.ravel(), leaf_path.ravel()
+    base = (np.arange(n_trees) * width)[None, :]
+    left = (left + base.T).ravel()
+    right = (right + base.T).ravel()
+    out = np.empty(len(X))
+    for lo in range(0, len(X), SCORE_CHUNK_ROWS):
+        x = X[lo:lo + SCORE_CHUNK_ROWS]
+        at = np.repeat(base, len(x), axis=0)
+        for _ in range(levels):
             f = feature[at]
             inner = f >= 0
             if not inner.any():
                 break
-            go_left = X[rows, np.maximum(f, 0)] < cut[at]
-            at = np.where(inner, np.where(go_left, left[at], right[at]), at)
-        total += leaf_path[at]
-        n_trees += 1
-    return total / n_trees
+            value = x[:, :1] if x.shape[1] == 1 else np.where(f == 1, x[:, 1:2], x[:, :1])
+            if x.shape[1] > 2:
+                value = np.take_along_axis(x, np.maximum(f, 0), axis=1)
+            step = np.where(value < cut[at], left[at], right[at])
+            at = np.where(inner, step, at)
+        out[lo:lo + len(x)] = leaf_path[at].sum(axis=1) / n_trees
+    return out
 
 
 def isolation_scores(nodes: pd.DataFrame | dict, X: np.ndarray, sample_size: int) -> np.ndarray:
@@ -243,8 +306,8 @@ def score_bars(features: DataFrame, forest: DataFrame, bucket_rows: int = SCORE_
             .select("symbol", "bucket", "window_start", *FEATURES))
     copies = forest.join(counts.select("symbol", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1))
                                        .alias("bucket")), "symbol")
-    return (bars.groupBy("symbol", "bucket")
-            .cogroup(copies.groupBy("symbol", "bucket"))
+    return (spread(bars, "symbol", "bucket").groupBy("symbol", "bucket")
+            .cogroup(spread(copies, "symbol", "bucket").groupBy("symbol", "bucket"))
             .applyInPandas(_score_group, SCORE_SCHEMA))
 
 

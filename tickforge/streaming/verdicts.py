@@ -20,7 +20,6 @@ newest bar that has not been alerted before becomes an alert.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd
@@ -34,7 +33,6 @@ from tickforge.operators.market import READY_BARS, SCORED_BARS
 
 
 THRESHOLD_SAMPLE = 4096
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 VERDICT_SCHEMA = ("symbol string, version bigint, window_start timestamp, close double, n_bars bigint, "
                   "anomaly_detected boolean, new_alert boolean")
@@ -57,17 +55,7 @@ def commit_rows(bars: DataFrame, commits: DataFrame) -> DataFrame:
             .select("symbol", "window_start", "commit_version", "is_new",
                     *[F.when(F.col(c).isNull() | F.isnan(c), F.lit(0.0)).otherwise(F.col(c)).alias(c)
                       for c in FO.FEATURES],
-                    F.xxhash64(F.lit(FO.SEED), F.col("symbol"), F.col("window_start")).alias("key"),
-                    F.xxhash64(F.lit(FO.SEED), F.col("symbol")).alias("symbol_seed")))
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser: a well-spread 64-bit hash of each value."""
-    with np.errstate(over="ignore"):
-        z = x + _GOLDEN
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return z ^ (z >> np.uint64(31))
+                    FO.bar_key().alias("key"), FO.symbol_seed().alias("symbol_seed")))
 
 
 def _keep_smallest(keys, cols, new_keys, new_cols, limit):
@@ -81,18 +69,9 @@ def _keep_smallest(keys, cols, new_keys, new_cols, limit):
     return keys[order], [c[order] for c in cols]
 
 
-def _verdict(pool, thr, newest, n, symbol_seed, trees, sample_size):
+def _verdict(pool, thr, newest, symbol_seed, trees, sample_size):
     keys, us, close, volume = pool
-    k = min(sample_size, len(keys))
-    per_tree = _mix(keys.view(np.uint64)[None, :] ^ (np.arange(1, trees + 1, dtype=np.uint64)[:, None] * _GOLDEN))
-    picks = np.argsort(per_tree, axis=1, kind="stable")[:, :k]
-    tree_ids = np.repeat(np.arange(trees), k)
-    idx = picks.reshape(-1)
-    order = np.lexsort((us[idx], tree_ids))
-    tree_ids, idx = tree_ids[order], idx[order]
-    X = np.column_stack([close[idx], volume[idx]])
-    rng = np.random.default_rng(int(symbol_seed) & 0xFFFFFFFFFFFFFFFF)
-    nodes = FO.grow_forest(tree_ids.astype(np.int64), X, rng, int(math.ceil(math.log2(max(k, 2)))))
+    nodes, k = FO.forest_from_pool(keys, us, np.column_stack([close, volume]), symbol_seed, trees, sample_size)
     sample = np.column_stack([thr[2], thr[3]])
     scores = FO.isolation_scores(nodes, np.vstack([sample, [newest]]), k)
     threshold = np.percentile(scores[:-1], 100 * (1 - FO.CONTAMINATION))
@@ -125,7 +104,7 @@ def _replay(key, batches, state):
         thr = [k1, *c1]
         if n < READY_BARS:
             continue
-        flagged = n >= SCORED_BARS and _verdict(pool, thr, [newest_close, newest_volume], n, seed,
+        flagged = n >= SCORED_BARS and _verdict(pool, thr, [newest_close, newest_volume], seed,
                                                  FO.TREES, FO.SAMPLE_SIZE)
         fresh = flagged and newest_us != last_alert_us
         if fresh:
