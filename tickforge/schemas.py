@@ -48,4 +48,5 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("attempt", T.StringType()),
     T.StructField("writer", T.StringType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("schema", T.StringType()),
 ])
