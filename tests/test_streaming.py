@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
 from conftest import assert_matches_sql
 from tickforge.operators import bars as B
@@ -175,3 +175,16 @@ def test_published_log_holds_every_trade_payload(spark, sf001):
     published = PI.bronze_publish(spark, sf001)
     kept = PI.ingest.keep_trades(PI.feed(spark, sf001))
     assert published.exceptAll(kept).count() == 0 and kept.exceptAll(published).count() == 0
+
+
+def test_added_column_reads_null_in_older_versions(spark, tmp_path):
+    table = VersionedTable.at(spark, str(tmp_path / "gold"))
+    table.bootstrap(GOLD_SCHEMA, ("symbol",))
+    old = spark.createDataFrame([(T0, "BTCUSDT", 1.0, 2.0, 0.5, 1.5, 3.0)], GOLD_SCHEMA)
+    table.commit_batch(old, "w", 0, "Append", ("symbol",))
+    wide = spark.createDataFrame([(T0 + dt.timedelta(minutes=1), "BTCUSDT", 1.0, 2.0, 0.5, 1.5, 3.0, 7)],
+                                 T.StructType(GOLD_SCHEMA.fields + [T.StructField("trade_count", T.LongType())]))
+    table.commit_batch(wide, "w", 1, "Append", ("symbol",))
+    rows = {r.commit_version: r for r in table.rows().collect()}
+    assert rows[1].trade_count is None and rows[2].trade_count == 7
+    assert table.commits().where("version = 2").first()["columns"].endswith(",trade_count")
