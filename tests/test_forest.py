@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from conftest import assert_matches_sql
 from tickforge.functions.scalars import money
 from tickforge.operators import anomaly as A
-from tickforge.operators import forest as FO
 from tickforge.plans import anomaly as PA
 
 T0 = dt.datetime(2026, 3, 2)

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F, types as T
 
 from conftest import assert_matches_sql
-from tickforge.operators import bars as B
 from tickforge.operators.late import late_drops, running_max_before
 from tickforge.plans import bars as PB
 from tickforge.plans import ingest as PI
