@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -12,7 +13,7 @@ from tickforge.operators import market as M
 from tickforge.operators import versions as V
 from tickforge.plans.common import COMMITTED_BARS_SQL, bars_and_commits, gold
 from tickforge.plans.tables import middle_version
-from tickforge.session import new_work_path
+from tickforge.session import materialize, new_work_path, shared_dir
 from tickforge.sources.files import read_table
 
 
@@ -22,8 +23,11 @@ def bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Node table of one isolation forest per symbol (100 trees, samples of 256 bars)."""
-    return FO.fit_forest(FO.bar_features(gold(spark, data_dir)))
+    """Fit one isolation forest per symbol (100 trees, samples of 256 bars), store the
+    node table and its thresholds for reuse, and return the stored nodes."""
+    path = new_work_path(spark, "forest")
+    A.save_forest(A.Scoring(gold(spark, data_dir)), path)
+    return spark.read.parquet(f"{path}/nodes")
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +69,27 @@ def status_as_of_version(spark: SparkSession, data_dir: str, version: int | None
 def watchlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status records of the active watchlist's symbols, trimmed and upper-cased."""
     watchlist = read_table(spark, data_dir, "watchlist")
-    symbols = (watchlist.where(F.col("active"))
-               .select(F.upper(F.trim("symbol")).alias("symbol")).distinct())
+    trimmed = F.regexp_replace("symbol", r"^\s+|\s+$", "")
+    symbols = watchlist.where(F.col("active")).select(F.upper(trimmed).alias("symbol")).distinct()
     return A.market_status(gold(spark, data_dir), symbols)
 
 
-def anomaly_alert_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert rows for symbols whose newest committed bar is flagged."""
+def anomaly_alert_events(spark: SparkSession, data_dir: str, alerts_path: str | None = None) -> DataFrame:
+    """Alert rows for symbols whose newest committed bar is flagged, appended to an
+    alerts table (one row per symbol and window_start however often this runs).
+
+    ``alerts_path`` defaults to a table below the shared folder named after ``data_dir``.
+    """
     bars = gold(spark, data_dir)
     verdicts = A.latest_verdicts(bars, A.Scoring(bars).flags())
-    return A.anomaly_alerts(bars, verdicts)
+    alerts = materialize(A.anomaly_alerts(bars, verdicts))
+    A.append_alerts(spark, alerts, alerts_path or alerts_table_path(spark, data_dir))
+    return alerts
+
+
+def alerts_table_path(spark: SparkSession, data_dir: str) -> str:
+    name = re.sub(r"[^A-Za-z0-9]+", "_", data_dir.strip("/")) or "root"
+    return f"{shared_dir(spark)}/alerts/{name}"
 
 
 def score_with_saved_forest(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
