@@ -53,7 +53,7 @@ def time_travel_history(spark: SparkSession, data_dir: str, version: int | None
     bars, commits = bars_and_commits(spark, data_dir)
     v = V.latest_version_value(commits) if version is None else V.require_version(commits, version)
     as_of = V.committed_bars(bars, commits, v)
-    wanted = M.requested_symbols(spark, V.committed_bars(bars, commits), symbols)
+    wanted = M.requested_symbols(spark, V.listed_rows(bars, commits), symbols)
     return M.price_history(as_of, wanted, v, n)
 
 
