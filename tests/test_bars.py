@@ -76,3 +76,35 @@ def test_bars_ignore_partitioning(spark, sf001):
 def test_gold_checks_match_sql(spark, request, folder, plan, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(plan(spark, data_dir), data_dir, sql)
+
+
+def test_open_close_follow_the_full_trade_order(spark):
+    import math
+    import random
+    rng = random.Random(3)
+    prices = [1.0, 2.0, -1.0, 0.0, -0.0, float("nan"), None, 5e-324, 1e300, float("inf"), 95000.5]
+    rows, tid = [], 0
+    for i in range(600):
+        tid += 1
+        ts = dt.datetime(2026, 3, 2) + dt.timedelta(seconds=rng.randrange(0, 180), milliseconds=rng.choice([0, 1]))
+        trade_id = None if rng.random() < 0.5 else tid
+        rows.append((ts, rng.choice(["A", "B"]), rng.choice(prices), 1.0, True, trade_id))
+        if trade_id is not None and rng.random() < 0.2:
+            rows.append(rows[-1])  # a redelivered copy
+    df = spark.createDataFrame(rows, SILVER_SCHEMA)
+
+    def order(r):
+        p = r[2]
+        pk = (2, 0) if p is None else ((1, 0) if math.isnan(p) else (0, p))
+        return (r[0], r[5] is None, r[5] or 0, pk)
+    want = {}
+    for r in rows:
+        key = (r[1], r[0].replace(second=0, microsecond=0))
+        want.setdefault(key, []).append(r)
+    got = {(r.symbol, r.window_start): r for r in B.ohlcv(df.repartition(3)).collect()}
+    assert set(got) == set(want)
+    for key, trades in want.items():
+        ordered = sorted(trades, key=order)
+        for name, expected in (("open", ordered[0][2]), ("close", ordered[-1][2])):
+            value = getattr(got[key], name)
+            assert repr(value) == repr(expected) or (value == expected == 0.0), (key, name, value, expected)
