@@ -187,3 +187,10 @@ def test_added_column_reads_null_in_older_versions(spark, tmp_path):
     rows = {r.commit_version: r for r in table.rows().collect()}
     assert rows[1].trade_count is None and rows[2].trade_count == 7
     assert table.commits().where("version = 2").first()["columns"].endswith(",trade_count")
+
+
+def test_missing_table_reads_empty(spark, tmp_path):
+    table = VersionedTable.at(spark, str(tmp_path / "nothing"), GOLD_SCHEMA)
+    assert table.latest_version() == 0
+    snap = table.snapshot()
+    assert snap.count() == 0 and snap.columns == GOLD_SCHEMA.fieldNames() + ["commit_version"]
