@@ -73,7 +73,7 @@ def test_bars_ignore_partitioning(spark, sf001):
     (PB.gold_reconciliation, PB.GOLD_RECONCILIATION_SQL),
 ], ids=["bar_rollup", "bar_invariant_violations", "gold_reconciliation"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_gold_checks_match_sql(spark, request, folder, plan, sql):
+def test_gold_quality_plans_match_sql(spark, request, folder, plan, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(plan(spark, data_dir), data_dir, sql)
 
