@@ -38,8 +38,8 @@ def silver_as_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _gold_run(spark: SparkSession, data_dir: str, mode: str, name: str) -> VersionedTable:
     work = new_work_path(spark, name)
     table = VersionedTable.at(spark, f"{work}/gold")
-    start_gold_stream(_trades_stream(spark, data_dir), table, f"{work}/checkpoint", mode,
-                      AVAILABLE_NOW).awaitTermination()
+    start_gold_stream(_trades_stream(spark, data_dir), table, f"{work}/checkpoint", mode, AVAILABLE_NOW,
+                      state_partitions=2 * spark.sparkContext.defaultParallelism).awaitTermination()
     return table
 
 
