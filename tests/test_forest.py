@@ -125,3 +125,19 @@ def test_features_match_sql(spark, request, folder):
 def test_saved_forest_scores_new_bars(spark, sf001):
     out = PA.score_with_saved_forest(spark, sf001)
     assert out.count() > 0 and set(out.columns) == {"symbol", "window_start", "score", "flagged"}
+
+
+def test_watchlist_symbols_are_trimmed_upper_cased_and_distinct(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+    for name in ("bars", "bar_commits"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    t = dt.datetime(2026, 1, 1)
+    # made-up watchlist entries: spacing, case, a duplicate, an inactive one and one without bars
+    entries = [(1, " btcusdt", "btcusdt@trade", t, True), (2, "BTCUSDT\t", "btcusdt@trade", t, True),
+               (3, "ethusdt", "ethusdt@trade", t, False), (4, "nodatausdt", "nodatausdt@trade", t, True)]
+    (spark.createDataFrame(entries, "entry_id long, symbol string, stream_name string, added_at timestamp, "
+                                    "active boolean").write.parquet(f"{folder}/watchlist.parquet"))
+    status = {r.symbol: r for r in PA.watchlist_status(spark, folder).collect()}
+    assert set(status) == {"BTCUSDT", "NODATAUSDT"}
+    assert status["NODATAUSDT"].status == "waiting" and status["NODATAUSDT"].bar_count == 0
+    assert status["BTCUSDT"].status == "ready"
