@@ -194,3 +194,40 @@ def test_missing_table_reads_empty(spark, tmp_path):
     assert table.latest_version() == 0
     snap = table.snapshot()
     assert snap.count() == 0 and snap.columns == GOLD_SCHEMA.fieldNames() + ["commit_version"]
+
+
+def test_modelled_drops_match_a_real_stream_replay(spark, sf001, tmp_path):
+    from tickforge.sources.files import read_table, with_row_position
+    trades = with_row_position(read_table(spark, sf001, "trades"))
+    src = str(tmp_path / "replay")
+    positioned = (trades.withColumn("_batch", F.floor(F.col("_row") / 1000).cast("long"))
+                  .drop("_file", "_row"))
+    positioned.write.partitionBy("_batch").parquet(src)
+    # the file source takes the oldest file first: stamp the batches in stored order
+    for name in os.listdir(src):
+        if name.startswith("_batch="):
+            stamp = 1_600_000_000 + int(name.split("=")[1])
+            for f in os.listdir(os.path.join(src, name)):
+                os.utime(os.path.join(src, name, f), (stamp, stamp))
+    files = [name for name in os.listdir(src) if name.startswith("_batch=")]
+    assert all(len([f for f in os.listdir(os.path.join(src, n)) if f.endswith(".parquet")]) == 1 for n in files)
+    stream = stream_table(spark, src, max_files_per_trigger=1).select(*SILVER_SCHEMA.fieldNames())
+    table = VersionedTable.at(spark, str(tmp_path / "gold"))
+    start_gold_stream(stream, table, str(tmp_path / "ck"), "append", {"availableNow": True},
+                      state_partitions=4).awaitTermination()
+    # a running stream checks late rows against the previous batch's watermark
+    dropped = late_drops(trades, watermark_lag=2).drop("window_start", "batch_index")
+    kept = read_table(spark, sf001, "trades").exceptAll(dropped)
+    from tickforge.operators import bars as B
+    want = B.closed_bars(kept)
+    got = {(r.symbol, r.window_start): r for r in table.snapshot().select(*want.columns).collect()}
+    expected = {(r.symbol, r.window_start): r for r in want.collect()}
+    assert got.keys() == expected.keys()
+    for key, r in expected.items():
+        g = got[key]
+        assert repr((g.open, g.high, g.low, g.close)) == repr((r.open, r.high, r.low, r.close)), key
+        if r.total_volume is None or g.total_volume is None:
+            assert r.total_volume is g.total_volume
+        else:
+            # double sums, combined in a different order by the stream
+            assert g.total_volume == pytest.approx(r.total_volume, rel=1e-9, nan_ok=True)

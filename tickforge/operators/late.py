@@ -40,18 +40,23 @@ def running_max_before(values: DataFrame, index: str, value: str, block: int = B
 
 
 def late_drops(trades: DataFrame, batch_rows: int = BATCH_ROWS, delay: str = WATERMARK_DELAY,
-               interval: str = MINUTE) -> DataFrame:
+               interval: str = MINUTE, watermark_lag: int = 1) -> DataFrame:
     """Trade rows dropped as too late, with their ``window_start`` and ``batch_index``.
 
+    With ``watermark_lag=1`` batch ``k`` is checked against the timestamps of
+    batches before ``k``. Spark's stateful operators check late rows against
+    the watermark of the previous micro-batch, which comes from batches before
+    ``k - 1``: ``watermark_lag=2`` reproduces what a running stream drops.
     ``trades`` must carry ``_file`` and ``_row`` (stored position).
     """
     placed = stored_position(trades).withColumn("batch_index", F.floor(F.col("_pos") / batch_rows).cast("bigint"))
-    batch_max = placed.groupBy("batch_index").agg(F.max("timestamp").alias("_tmax"))
+    batch_max = (placed.groupBy("batch_index").agg(F.max("timestamp").alias("_tmax"))
+                 .withColumn("batch_index", F.col("batch_index") + (watermark_lag - 1)))
     marks = running_max_before(batch_max, "batch_index", "_tmax").select(
         "batch_index", (F.col("max_before") - F.expr(f"INTERVAL {delay}")).alias("_watermark"))
     window = F.window("timestamp", interval)
     return (placed.where(F.col("timestamp").isNotNull())
-            .join(marks, "batch_index")
+            .join(marks, "batch_index", "left")
             .withColumn("window_start", window.start)
             .where(window.end <= F.col("_watermark"))
             .select("timestamp", "symbol", "price", "volume", "m", "trade_id", "window_start", "batch_index"))
