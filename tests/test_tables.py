@@ -71,3 +71,14 @@ def test_bootstrap_reports_existing_tables(spark, sf001):
     rows = {r.table_name: r for r in PT.table_bootstrap(spark, sf001).collect()}
     assert rows["gold"].version == PT.latest_table_version(spark, sf001).first()[0]
     assert rows["gold"].row_count == PT.table_snapshot(spark, sf001).count()
+
+
+def test_history_of_an_unknown_symbol_is_empty(spark, sf001):
+    rows = {r.symbol: r for r in PM.time_travel_history(spark, sf001, symbols=["btcusdt", "nosuchusdt"]).collect()}
+    assert rows["NOSUCHUSDT"].status == "empty" and rows["NOSUCHUSDT"].version is None
+    assert rows["NOSUCHUSDT"].points == []
+    assert rows["BTCUSDT"].status == "success" and 1 <= len(rows["BTCUSDT"].points) <= 20
+
+
+def test_version_zero_holds_no_bars(spark, sf001):
+    assert PT.bars_as_of_version(spark, sf001, version=0).count() == 0
