@@ -21,6 +21,8 @@ WINDOW_WORDS = 13
 # Windows per broadcast: each takes a few hundred bytes. Larger benchmarks are searched
 # for in several blocks.
 BLOCK_WINDOWS = 200_000
+# Distinct benchmark words that are broadcast to count them; more are joined after counting.
+BROADCAST_WORDS = 1_000_000
 
 # Words of digits, letters and all characters beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -51,8 +53,11 @@ def rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Each window with its rarest word over all documents (``word``) and that word's place."""
     places = windows.select("window", F.posexplode(F.split("window", " ")).alias("place", "word"))
     sought = places.select(F.lower("word").alias("word")).distinct()
-    seen = docs.select(F.explode_outer(words(F.col("text"))).alias("word")).select(F.lower("word").alias("word")) \
-        .join(sought, "word").groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
+    seen = docs.select(F.explode_outer(words(F.col("text"))).alias("word")).select(F.lower("word").alias("word"))
+    if sought.count() <= BROADCAST_WORDS:
+        seen = seen.join(F.broadcast(sought), "word").groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
+    else:
+        seen = seen.groupBy("word").agg(F.count(F.lit(1)).alias("seen")).join(sought, "word")
     ranked = places.withColumn("word", F.lower("word")).join(seen, "word", "left")
     first = F.min(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "word", "place"))
     return windows.join(ranked.groupBy("window").agg(first.alias("first")), "window") \
