@@ -167,13 +167,27 @@ class LanguageModel:
     n_words: int
 
 
+def _frequent_from(counts: DataFrame) -> int:
+    """The count from which on at most ``FREQUENT_WORDS`` words are that frequent, found from the
+    number of words in each eighth of a doubling."""
+    levels = counts.groupBy(F.floor(F.log2("n") * 8).alias("level")) \
+        .agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).orderBy(F.desc("level")).collect()
+    total, least = 0, 1 << 62
+    for level in levels:
+        total += level["words"]
+        if total > FREQUENT_WORDS:
+            break
+        least = level["least"]
+    return least
+
+
 def fit(texts: DataFrame) -> LanguageModel:
     """Learn from all rows of ``texts`` (column ``text``)."""
     counts = stored(word_counts(texts), "word-counts")
     by_class = {r["kind"]: (r["n"], r["words"]) for r in
                 counts.groupBy(F.col("key").bitwiseAND(CLASSES - 1).alias("kind"))
                 .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()}
-    frequent = counts.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas().sort_values("key")
+    frequent = counts.where(F.col("n") >= _frequent_from(counts)).toPandas().sort_values("key")
     weights = fit_classes(stored(context_counts(texts), "context-counts"))
     return LanguageModel(
         weights, counts, frequent["key"].to_numpy(dtype=np.int64), frequent["n"].to_numpy(dtype=np.int64),
