@@ -93,7 +93,10 @@ def fit_models(samples: DataFrame) -> SecretModel:
         if len(pair) == 2 and pair.isascii() and (CODES[[ord(c) for c in pair]] >= 0).all():
             counts[int(secret)][tuple(CODES[[ord(c) for c in pair]])] = n
     size = len(ALPHABET)
-    ordinary, secret = (counts + 0.5) / (counts.sum(axis=2, keepdims=True) + 0.5 * size)
+    # Pairs that were never seen fall back on how common the second character is on its own.
+    single = counts.sum(axis=1, keepdims=True)
+    single = (single + 0.5) / (single.sum(axis=2, keepdims=True) + 0.5 * size)
+    ordinary, secret = (counts + 5 * single) / (counts.sum(axis=2, keepdims=True) + 5)
     # Secrets of other alphabets than the samples' are as likely: half the weight is uniform.
     return SecretModel(np.log(0.5 * secret + 0.5 / size) - np.log(ordinary))
 
