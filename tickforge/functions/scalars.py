@@ -31,9 +31,13 @@ def event_time(epoch_ms: Column | str) -> Column:
     return F.when(ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
+# Decimal digits with an optional point and exponent; no suffixes, hexadecimals, NaN or Infinity.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def to_number(text: Column | str) -> Column:
     """Decimal text to double; null when it is not a number."""
-    return _col(text).try_cast("double")
+    return F.when(_col(text).rlike(DECIMAL_PATTERN), _col(text).try_cast("double"))
 
 
 def normalize_symbol(symbol: Column | str) -> Column:

@@ -23,6 +23,10 @@ DEFAULT_SYMBOLS = ("btcusdt", "ethusdt", "solusdt")
 TRADE, OTHER, MALFORMED = "trade", "other", "malformed"
 
 
+# An object may repeat a key; the last value counts.
+REPEATED_KEYS = ("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def classify_messages(feed: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``outcome`` (trade, other or malformed), ``event_type`` and ``payload``.
 
@@ -34,6 +38,7 @@ def classify_messages(feed: DataFrame, value_col: str = "value") -> DataFrame:
     Each step is its own column, so the message is parsed once and every
     variant lookup runs once per row.
     """
+    feed.sparkSession.conf.set(*REPEATED_KEYS)
     staged = (feed.withColumn("_msg", parse(F.col(value_col).cast("string")))
               .withColumn("_data", member(F.col("_msg"), "data")))
     staged = staged.withColumn("payload", F.when(F.col("_data").isNotNull(), F.col("_data"))
@@ -68,7 +73,9 @@ def triage(feed: DataFrame) -> DataFrame:
 def keep_trades(feed: DataFrame) -> DataFrame:
     """Published Bronze records: trade payloads as JSON text, copies included."""
     kept = rows_where(classify_messages(feed), F.col("outcome") == TRADE)
-    return kept.select("broker_partition", "broker_offset", F.to_json("payload").alias("payload"))
+    # Cut from the text, since parsed numbers of many digits would be rounded.
+    payload = F.coalesce(F.get_json_object("value", "$.data"), F.col("value"))
+    return kept.select("broker_partition", "broker_offset", payload.alias("payload"))
 
 
 # Payload keys read into Silver, with their JSON kinds.
@@ -101,6 +108,7 @@ def trades_from_payload(df: DataFrame, payload_col: str = "payload") -> DataFram
 
 def parse_trades(bronze: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Typed Silver trades from Bronze payload text."""
+    bronze.sparkSession.conf.set(*REPEATED_KEYS)
     return trades_from_payload(bronze.select(parse(F.col(payload_col).cast("string")).alias("_payload")),
                                "_payload")
 

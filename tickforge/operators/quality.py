@@ -18,7 +18,7 @@ def values_differ(a: Column, b: Column, tolerance: float = RELATIVE_TOLERANCE) -
     one_nan = F.isnan(a) | F.isnan(b)
     far = F.abs(a - b) > F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
     return (F.when(both_null, False).when(one_null, True)
-            .when(both_nan, False).when(one_nan, True)
+            .when(both_nan, False).when(one_nan, True).when(a == b, False)
             .otherwise(F.coalesce(far, F.lit(False))))
 
 

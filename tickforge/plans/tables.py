@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickforge.operators import versions as V
+from tickforge.sources.files import read_table
 from tickforge.plans.common import bars_and_commits
 from tickforge.schemas import BAR_COLUMNS
 from tickforge.sources.bootstrap import ensure_tables
@@ -58,8 +59,7 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_table_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest committed version, 0 when there are no commits."""
-    _, commits = bars_and_commits(spark, data_dir)
-    return V.latest_version(commits)
+    return V.latest_version(read_table(spark, data_dir, "bar_commits"))
 
 
 def schema_evolution_read(spark: SparkSession, data_dir: str) -> DataFrame:

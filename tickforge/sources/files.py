@@ -2,7 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+
+from tickforge.schemas import COMMIT_SCHEMA, FEED_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA, TRADE_COUNT_FIELD
+
+
+# Schemas under which tables read before their first write.
+SCHEMAS = {
+    "trades": SILVER_SCHEMA,
+    "feed_messages": FEED_SCHEMA,
+    "bars": T.StructType([*GOLD_SCHEMA.fields, TRADE_COUNT_FIELD, T.StructField("commit_version", T.LongType())]),
+    "bar_commits": T.StructType(COMMIT_SCHEMA.fields[:5]),
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -10,8 +21,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read table ``name`` from ``data_dir``; filters and projections reach the scan.
+
+    A declared table that does not exist yet, or holds no files, reads as empty.
+    """
+    path = table_path(data_dir, name)
+    if name in SCHEMAS and not table_exists(spark, path):
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
