@@ -106,8 +106,8 @@ def test_money_matches_python_formatting(spark):
 def test_alerts_are_appended_once(spark, tmp_path):
     rows = [("MANY", i, 100.0, 1.0) for i in range(30)] + [("MANY", 30, 1e6, 1e6)]
     bars = _bars(spark, rows)
-    verdicts = A.latest_verdicts(bars, A.Scoring(bars).flags())
-    alerts = A.anomaly_alerts(bars, verdicts, title="TEST ALERT")
+    verdicts = A.latest_verdicts(A.newest_bars(bars), A.Scoring(bars).scores)
+    alerts = A.anomaly_alerts(verdicts, title="TEST ALERT")
     (row,) = alerts.collect()
     assert row.message == "TEST ALERT\n\nAsset: MANY\nStatus: Unusual Volatility Detected\nPrice: $1,000,000.00"
     path = str(tmp_path / "alerts")

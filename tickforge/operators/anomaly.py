@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickforge.functions.scalars import alert_text, status_label, timestamp_text
 from tickforge.operators import forest as FO
-from tickforge.operators.market import READY, READY_BARS, SCORED_BARS, WAITING, bar_counts, latest_bars
+from tickforge.operators.market import READY, READY_BARS, SCORED_BARS, WAITING
 from tickforge.session import materialize
 from tickforge.sources.files import table_exists
 
 ALERT_STATUS = "Unusual Volatility Detected"
 ALERT_TITLE = "\U0001F6A8 *MARKET ANOMALY ALERT*"
 
-STATUS_COLUMNS = ["symbol", "status", "bar_count", "window_start", "timestamp_text", "open", "high", "low",
-                  "close", "volume", "anomaly_detected", "analysis"]
-
 
 class Scoring:
-    """Features, forest and scores of a set of committed bars, each computed once."""
+    """Bars with their features, forest and scores, each computed once."""
 
     def __init__(self, bars: DataFrame, **fit_options):
-        self.features = materialize(FO.bar_features(bars))
+        self.bars = materialize(bars)
+        self.features = FO.bar_features(self.bars)
         self.forest = materialize(FO.fit_forest(self.features, **fit_options))
         self.scores = materialize(FO.score_bars(self.features, self.forest))
 
@@ -32,56 +30,50 @@ class Scoring:
         return FO.flag(self.scores, self.thresholds(exact))
 
 
-def latest_verdicts(bars: DataFrame, flags: DataFrame) -> DataFrame:
-    """Newest bar of each non-null symbol with at least 2 bars and its verdict.
+def newest_bars(bars: DataFrame) -> DataFrame:
+    """Bar count ``n_bars`` and newest bar of each non-null symbol, in one aggregate."""
+    newest = F.max_by(F.struct("window_start", "open", "high", "low", "close", "total_volume"), "window_start")
+    return (bars.where(F.col("symbol").isNotNull()).groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("n_bars"), newest.alias("_newest")).select("symbol", "n_bars", "_newest.*"))
+
+
+def latest_verdicts(newest: DataFrame, scores: DataFrame) -> DataFrame:
+    """``newest`` bars of symbols with at least 2 bars and whether each is unusual.
 
-    The verdict is false below 10 bars, else that bar's flag.
+    The verdict is false below 10 bars, else whether the bar's score exceeds the 95th percentile
+    of its symbol's ``scores``.
     """
-    named = bars.where(F.col("symbol").isNotNull())
-    counts = bar_counts(named).where(F.col("n_bars") >= READY_BARS)
-    newest = latest_bars(named).select("symbol", "window_start")
-    return (newest.join(counts, "symbol")
-            .join(flags.select("symbol", "window_start", "flagged"), ["symbol", "window_start"], "left")
-            .select("symbol", "window_start", "n_bars",
-                    ((F.col("n_bars") >= SCORED_BARS) & F.coalesce("flagged", F.lit(False))).alias("anomaly_detected")))
+    own = newest.select("symbol", "window_start").join(scores, ["symbol", "window_start"]) \
+        .select("symbol", F.col("score").alias("_own"))
+    below = scores.join(own, "symbol").groupBy("symbol").agg(F.count_if(F.col("score") < F.col("_own")).alias("_below"))
+    unusual = (F.col("n_bars") >= SCORED_BARS) & F.coalesce(FO.outlying(F.col("_below"), F.col("n_bars")), F.lit(False))
+    return (newest.where(F.col("n_bars") >= READY_BARS).join(below, "symbol", "left")
+            .withColumn("anomaly_detected", unusual).drop("_below"))
 
 
-def status_records(bars: DataFrame, symbols: DataFrame, verdicts: DataFrame) -> DataFrame:
+def status_records(symbols: DataFrame, verdicts: DataFrame, newest: DataFrame) -> DataFrame:
     """One status record per requested symbol: waiting below 2 bars, else its newest bar and verdict."""
-    named = bars.where(F.col("symbol").isNotNull())
-    counts = bar_counts(named)
-    newest = latest_bars(named).select("symbol", "window_start", "open", "high", "low", "close", "total_volume")
-    j = (symbols.join(counts, "symbol", "left").join(newest, "symbol", "left")
-         .join(verdicts.select("symbol", F.col("anomaly_detected").alias("_flag")), "symbol", "left"))
-    n = F.coalesce(F.col("n_bars"), F.lit(0)).cast("bigint")
-    ready = n >= READY_BARS
-    flag = F.when(ready, F.coalesce("_flag", F.lit(False)))
-
-    def when_ready(c):
-        return F.when(ready, c)
-    return j.select(
+    counts = newest.select("symbol", F.col("n_bars").alias("_count"))
+    ready = F.col("n_bars").isNotNull()
+    return (symbols.join(counts, "symbol", "left").join(verdicts, "symbol", "left").select(
         "symbol",
         F.when(ready, F.lit(READY)).otherwise(F.lit(WAITING)).alias("status"),
-        n.alias("bar_count"),
-        when_ready(F.col("window_start")).alias("window_start"),
-        when_ready(timestamp_text("window_start")).alias("timestamp_text"),
-        *[when_ready(F.col(c)).alias(c) for c in ("open", "high", "low", "close")],
-        when_ready(F.col("total_volume")).alias("volume"),
-        flag.alias("anomaly_detected"),
-        F.when(ready, status_label(flag)).alias("analysis"))
+        F.coalesce("_count", F.lit(0)).cast("bigint").alias("bar_count"),
+        "window_start", timestamp_text("window_start").alias("timestamp_text"),
+        "open", "high", "low", "close", F.col("total_volume").alias("volume"), "anomaly_detected",
+        F.when(ready, status_label(F.col("anomaly_detected"))).alias("analysis")))
 
 
 def market_status(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Status records of ``symbols`` with the forest fitted on ``bars`` (only those symbols' bars)."""
-    mine = bars.join(symbols, "symbol", "left_semi")
-    verdicts = latest_verdicts(mine, Scoring(mine).flags())
-    return status_records(mine, symbols, verdicts).select(*STATUS_COLUMNS)
+    scoring = Scoring(bars.join(symbols, "symbol", "left_semi"))
+    newest = newest_bars(scoring.bars)
+    return status_records(symbols, latest_verdicts(newest, scoring.scores), newest)
 
 
-def anomaly_alerts(bars: DataFrame, verdicts: DataFrame, title: str = ALERT_TITLE) -> DataFrame:
+def anomaly_alerts(verdicts: DataFrame, title: str = ALERT_TITLE) -> DataFrame:
     """Alert rows for symbols whose newest bar is flagged, with the message text."""
-    flagged = verdicts.where(F.col("anomaly_detected")).select("symbol", "window_start")
-    return (bars.join(flagged, ["symbol", "window_start"])
+    return (verdicts.where(F.col("anomaly_detected"))
             .select("symbol", "window_start", "close", F.lit(ALERT_STATUS).alias("status"),
                     alert_text("symbol", F.lit(ALERT_STATUS), "close", title).alias("message")))
 

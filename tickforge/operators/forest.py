@@ -4,12 +4,10 @@ Fitting
   Each symbol's trees are grown on samples of at most ``sample_size`` bars,
   drawn without replacement. All randomness comes from hashes of
   ``(seed, symbol, tree, window_start)``, so the forest does not depend on
-  partitioning or row order. A symbol first keeps a hash-ordered pool of
-  ``trees * sample_size`` bars; each tree then takes the ``sample_size``
-  smallest of its own hash within the pool (a uniform sample of the bars).
-  Both selections pre-filter by a hash threshold with a wide safety margin,
-  check that enough rows passed, and fall back to the whole group where not,
-  so they are exact while no task receives more than a bounded sample.
+  partitioning or row order. Each tree takes the ``sample_size`` bars with the
+  smallest of its own hashes among all the symbol's bars. Bars that no tree
+  can take are dropped before the shuffle, so the task that grows a symbol's
+  trees receives a bounded number of bars however long its history is.
 
 Scoring
   Bars are cut into ``(symbol, bucket)`` groups of bounded size and
@@ -64,27 +62,9 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     Adaptive execution would merge these small shuffles into a few partitions
     and run the NumPy work serially; an explicit partition count keeps it parallel.
     """
-    return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism, *cols)
-
-
-def smallest_by_hash(df: DataFrame, groups: list[str], u: str, k: str, n: str, tiebreak: list[str]) -> DataFrame:
-    """Per group, the ``k`` rows with the smallest ``u`` (``n`` is the group size).
-
-    Rows are pre-filtered by ``u < (k + 10 sqrt(k) + 100) / n``, which keeps
-    about ``k`` plus a margin of ten standard deviations, so the ranking
-    window sees a bounded number of rows per group. A group that still came
-    up short takes all its rows back through a semi join; that side is empty
-    in practice and adaptive execution then drops it.
-    """
-    thr = F.least(F.lit(1.0), (F.col(k) + F.sqrt(F.col(k)) * 10 + 100) / F.col(n))
-    passed = (df.groupBy(*groups)
-              .agg(F.sum((F.col(u) < thr).cast("long")).alias("_got"),
-                   F.min(F.least(F.col(k), F.col(n))).alias("_need")))
-    short = passed.where(F.col("_got") < F.col("_need")).select(*groups)
-    kept = df.where(F.col(u) < thr).unionByName(df.where(F.col(u) >= thr).join(short, groups, "left_semi"))
-    kept = spread(kept, *groups)
-    order = Window.partitionBy(*groups).orderBy(F.col(u), *[F.col(c) for c in tiebreak])
-    return kept.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= F.col(k)).drop("_rank")
+    spark = df.sparkSession
+    parts = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, *cols)
 
 
 def average_path(n):
@@ -169,9 +149,35 @@ def mix64(x: np.ndarray) -> np.ndarray:
         return z ^ (z >> np.uint64(31))
 
 
+def tree_hashes(keys: np.ndarray, trees: int = TREES) -> np.ndarray:
+    """The sampling hash of every bar (column) in every tree (row)."""
+    salts = np.arange(1, trees + 1, dtype=np.uint64)[:, None] * _GOLDEN
+    return mix64(np.asarray(keys, dtype=np.int64).view(np.uint64)[None, :] ^ salts)
+
+
+def possible_draws(keyed: DataFrame, trees: int = TREES, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """The bars that some tree may sample, from rows with a ``key`` and their symbol's bar count ``n``.
+
+    A bar stays when one of its tree hashes lies in the lowest ``(k + 10 sqrt(k) + 100) / n`` of the
+    hash range, where about ``k = sample_size`` bars and a margin of ten standard deviations lie;
+    a tree finds too few bars there with a chance below 1e-30. At most about
+    ``trees * 2 * sample_size`` bars of a symbol stay.
+    """
+    reach = sample_size + 10 * math.sqrt(sample_size) + 100
+
+    @F.pandas_udf("boolean")
+    def drawable(key: pd.Series, n: pd.Series) -> pd.Series:
+        share = reach / n.to_numpy(dtype=float)
+        kept = share >= 1
+        rest = np.flatnonzero(~kept)
+        kept[rest] = tree_hashes(key.to_numpy()[rest], trees).min(axis=0) < share[rest] * 2.0 ** 64
+        return pd.Series(kept)
+    return keyed.where(drawable("key", "n"))
+
+
 def forest_from_pool(keys: np.ndarray, starts: np.ndarray, X: np.ndarray, symbol_seed: int,
                      trees: int = TREES, sample_size: int = SAMPLE_SIZE) -> tuple[dict, int]:
-    """Grow a symbol's forest from its pool of bars.
+    """Grow a symbol's forest from the bars its trees may sample.
 
     Tree ``t`` takes the ``sample_size`` pool bars with the smallest
     ``mix64(key ^ (t + 1) * golden)``, a uniform sample without replacement.
@@ -179,10 +185,7 @@ def forest_from_pool(keys: np.ndarray, starts: np.ndarray, X: np.ndarray, symbol
     only on the bars. Returns the nodes and the per-tree sample size.
     """
     k = min(sample_size, len(keys))
-    salts = np.arange(1, trees + 1, dtype=np.uint64)[:, None] * _GOLDEN
-    with np.errstate(over="ignore"):
-        per_tree = mix64(np.asarray(keys, dtype=np.int64).view(np.uint64)[None, :] ^ salts)
-    picks = np.argsort(per_tree, axis=1, kind="stable")[:, :k]
+    picks = np.argpartition(tree_hashes(keys, trees), k - 1, axis=1)[:, :k]
     tree_ids = np.repeat(np.arange(trees, dtype=np.int64), k)
     idx = picks.reshape(-1)
     order = np.lexsort((X[idx, 1], X[idx, 0], starts[idx], tree_ids))
@@ -193,7 +196,7 @@ def forest_from_pool(keys: np.ndarray, starts: np.ndarray, X: np.ndarray, symbol
 
 
 def _fit_pool(pdf: pd.DataFrame, trees: int, sample_size: int) -> pd.DataFrame:
-    """Grow one symbol's forest from its pool (at most trees x sample_size bars)."""
+    """Grow one symbol's forest from its possible draws."""
     starts = pdf["window_start"].astype("datetime64[us]").astype(np.int64).to_numpy()
     X = pdf[list(FEATURES)].to_numpy(dtype=float)
     nodes, k = forest_from_pool(pdf["key"].to_numpy(np.int64), starts, X, int(pdf["symbol_seed"].iloc[0]),
@@ -215,24 +218,15 @@ def symbol_seed(seed: int = SEED) -> Column:
 
 def fit_forest(features: DataFrame, trees: int = TREES, sample_size: int = SAMPLE_SIZE,
                seed: int = SEED, min_bars: int = MIN_BARS) -> DataFrame:
-    """Node table of one forest per symbol with at least ``min_bars`` bars.
-
-    Each symbol keeps the ``trees * sample_size`` bars with the smallest bar
-    hash (unsigned order), a uniform sample without replacement; one grouped
-    call per symbol then grows all its trees from that bounded pool.
-    """
+    """Node table of one forest per symbol with at least ``min_bars`` bars."""
     counts = features.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_bars)
-    pool_size = trees * sample_size
-    keyed = (features.join(counts, "symbol")
-             .withColumn("key", bar_key(seed))
-             .withColumn("k", F.least(F.col("n"), F.lit(pool_size)))
-             .withColumn("u", F.shiftrightunsigned("key", 11).cast("double") / float(1 << 53))
-             .withColumn("_ukey", F.col("key").bitwiseXOR(F.lit(-(1 << 63)))))
-    pool = (smallest_by_hash(keyed, ["symbol"], "u", "k", "n", ["_ukey"])
-            .select("symbol", "window_start", *FEATURES, "key", symbol_seed(seed).alias("symbol_seed")))
+    keyed = features.join(counts, "symbol").withColumn("key", bar_key(seed))
+    pool = possible_draws(keyed, trees, sample_size).select(
+        "symbol", "window_start", *FEATURES, "key", symbol_seed(seed).alias("symbol_seed"))
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         return _fit_pool(pdf, trees, sample_size)
-    return pool.groupBy("symbol").applyInPandas(fit, NODE_SCHEMA)
+    return spread(pool, "symbol").groupBy("symbol").applyInPandas(fit, NODE_SCHEMA)
 
 
 SCORE_CHUNK_ROWS = 8192  # rows traversed together (rows x trees node indexes in memory)
@@ -361,6 +355,15 @@ def flag(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
             .select("symbol", "window_start", "score", (F.col("score") > F.col("threshold")).alias("flagged")))
 
 
+def outlying(below: Column, n: Column, contamination: float = CONTAMINATION) -> Column:
+    """Whether a score with ``below`` of its symbol's ``n`` scores under it exceeds their percentile.
+
+    The percentile lies between the scores ranked just below and above it, so a score exceeds it
+    exactly when it exceeds the lower of the two. Counting decides this without ranking anything.
+    """
+    return below > F.floor((n - 1) * (1.0 - contamination))
+
+
 def anomaly_flags(features: DataFrame, exact: bool = True, **fit_options) -> DataFrame:
     """Fit, score and flag every bar of every symbol with enough bars."""
     forest = fit_forest(features, **fit_options)

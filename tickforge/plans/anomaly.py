@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -11,10 +11,16 @@ from tickforge.operators import anomaly as A
 from tickforge.operators import forest as FO
 from tickforge.operators import market as M
 from tickforge.operators import versions as V
+from tickforge.operators.verdicts import commit_verdicts
 from tickforge.plans.common import COMMITTED_BARS_SQL, bars_and_commits, gold
 from tickforge.plans.tables import middle_version
 from tickforge.session import materialize, new_work_path, shared_dir
-from tickforge.sources.files import read_table
+from tickforge.sources.files import read_table, table_exists
+from tickforge.streaming.alerts import start_alert_stream
+from tickforge.streaming.silver import stream_table
+
+ALERT_SCHEMA = ("symbol string, window_start timestamp, close double, status string, message string, "
+                "commit_version bigint")
 
 
 def bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +53,12 @@ def anomaly_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict for the newest committed bar of each symbol with at least 2 bars."""
-    bars = gold(spark, data_dir)
-    return A.latest_verdicts(bars, A.Scoring(bars).flags())
+    return _verdicts(spark, data_dir).select("symbol", "window_start", "n_bars", "anomaly_detected")
+
+
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    scoring = A.Scoring(gold(spark, data_dir))
+    return A.latest_verdicts(A.newest_bars(scoring.bars), scoring.scores)
 
 
 def market_status(spark: SparkSession, data_dir: str, symbols: Iterable[str] | None = None) -> DataFrame:
@@ -59,11 +69,14 @@ def market_status(spark: SparkSession, data_dir: str, symbols: Iterable[str] | N
 
 def status_as_of_version(spark: SparkSession, data_dir: str, version: int | None = None,
                          symbols: Iterable[str] | None = None) -> DataFrame:
-    """Status records as of an earlier version, the forest fitted on the bars visible then."""
+    """Status records as of an earlier version, the forest fitted on the bars visible then.
+
+    By default every symbol of the table has a record; one first stored later is waiting.
+    """
     bars, commits = bars_and_commits(spark, data_dir)
     v = middle_version(commits) if version is None else V.require_version(commits, version)
-    as_of = V.committed_bars(bars, commits, v)
-    return A.market_status(as_of, M.requested_symbols(spark, as_of, symbols))
+    wanted = M.requested_symbols(spark, V.listed_rows(bars, commits), symbols)
+    return A.market_status(V.committed_bars(bars, commits, v), wanted)
 
 
 def watchlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,17 +91,15 @@ def anomaly_alert_events(spark: SparkSession, data_dir: str, alerts_path: str |
     """Alert rows for symbols whose newest committed bar is flagged, appended to an
     alerts table (one row per symbol and window_start however often this runs).
 
-    ``alerts_path`` defaults to a table below the shared folder named after ``data_dir``.
+    ``alerts_path`` defaults to a table below the shared folder that belongs to ``data_dir``.
     """
-    bars = gold(spark, data_dir)
-    verdicts = A.latest_verdicts(bars, A.Scoring(bars).flags())
-    alerts = materialize(A.anomaly_alerts(bars, verdicts))
+    alerts = materialize(A.anomaly_alerts(_verdicts(spark, data_dir)))
     A.append_alerts(spark, alerts, alerts_path or alerts_table_path(spark, data_dir))
     return alerts
 
 
 def alerts_table_path(spark: SparkSession, data_dir: str) -> str:
-    name = re.sub(r"[^A-Za-z0-9]+", "_", data_dir.strip("/")) or "root"
+    name = sha256(data_dir.rstrip("/").encode()).hexdigest()[:32]
     return f"{shared_dir(spark)}/alerts/{name}"
 
 
@@ -103,6 +114,23 @@ def score_with_saved_forest(spark: SparkSession, data_dir: str, version: int | N
     return A.score_with_stored_forest(spark, newer, path)
 
 
+def verdict_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every commit that wrote bars of a symbol, the verdict its newest bar had then."""
+    return commit_verdicts(V.listed_rows(*bars_and_commits(spark, data_dir)))
+
+
+def alert_stream_per_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the commit history as a stream and alert on each newly flagged newest bar."""
+    bars, commits = bars_and_commits(spark, data_dir)
+    history = stream_table(spark, data_dir, "bar_commits.parquet", commits.schema)
+    work = new_work_path(spark, "commit-alerts")
+    alerts = f"{work}/alerts"
+    start_alert_stream(history, lambda version: V.listed_rows(bars, commits, version), alerts,
+                       f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
+    return spark.read.schema(ALERT_SCHEMA).parquet(alerts) if table_exists(spark, alerts) \
+        else spark.createDataFrame([], ALERT_SCHEMA)
+
+
 BAR_FEATURES_SQL = """
 WITH """ + COMMITTED_BARS_SQL.strip() + """
 SELECT symbol, timezone('UTC', window_start) AS window_start,
