@@ -51,3 +51,10 @@ def test_first_price_of_a_minute_wins(spark):
     assert pts == [(1, 1, "01:05 PM"), (2, 4, "01:06 PM"), (3, 5, "01:05 PM"), (4, 6, None)]
     live = D.live_series(polls).first()
     assert live.current_price == 15.0 and live.base_asset == "BTC" and live.pair_label == "BTC / USDT"
+
+
+def test_rolling_series_across_blocks(spark):
+    points = spark.range(1, 31).selectExpr("'A' AS symbol", "id AS seq", "CAST(id AS string) AS time", "CAST(id AS double) AS price")
+    for block in (1, 3, 7, 100):
+        got = {r.seq: [p.price for p in r.series] for r in D.rolling_series(points, 5, block).collect()}
+        assert got == {i: [float(x) for x in range(max(1, i - 4), i + 1)] for i in range(1, 31)}

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F, types as T
@@ -15,6 +17,7 @@ from tickforge.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from tickforge.sources.versioned import VersionedTable
 from tickforge.streaming import bronze
 from tickforge.streaming.gold import start_gold_stream
+from tickforge.streaming.pipeline import Pipeline
 from tickforge.streaming.silver import stream_table
 
 T0 = dt.datetime(2025, 1, 1)
@@ -231,3 +234,18 @@ def test_modelled_drops_match_a_real_stream_replay(spark, sf001, tmp_path):
         else:
             # double sums, combined in a different order by the stream
             assert g.total_volume == pytest.approx(r.total_volume, rel=1e-9, nan_ok=True)
+
+
+def test_pipeline_ends_when_one_stream_ends(spark, tmp_path):
+    log = str(tmp_path / "bronze")
+    empty = spark.createDataFrame([], "broker_partition int, broker_offset long, payload string")
+    bronze.publish_bronze(empty, log)
+    pipeline = Pipeline(spark, log, str(tmp_path))
+    others = {q.id for q in spark.streams.active}
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(pipeline.run_forever)
+        while len(mine := [q for q in spark.streams.active if q.id not in others]) < 2 and not run.done():
+            time.sleep(0.5)
+        mine[-1].stop()
+        run.result(timeout=120)
+    assert not [q for q in spark.streams.active if q.id not in others]

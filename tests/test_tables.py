@@ -1,10 +1,12 @@
 """Versioned Gold reads and market queries against SQL statements of the same result."""
 
 import pytest
+from pyspark.sql import types as T
 
 from conftest import assert_matches_sql
 from tickforge.plans import market as PM
 from tickforge.plans import tables as PT
+from tickforge.sources.versioned import VersionedTable
 
 CASES = [
     (PT.table_snapshot, PT.TABLE_SNAPSHOT_SQL),
@@ -82,3 +84,14 @@ def test_history_of_an_unknown_symbol_is_empty(spark, sf001):
 
 def test_version_zero_holds_no_bars(spark, sf001):
     assert PT.bars_as_of_version(spark, sf001, version=0).count() == 0
+
+
+def test_versioned_table_keeps_columns_and_empty_symbols(spark, tmp_path):
+    table = VersionedTable.at(spark, str(tmp_path / "table"))
+    table.bootstrap(T.StructType.fromDDL("symbol string, close double"), ("symbol",))
+    wide = spark.createDataFrame([("", 1.0, 5), (None, 2.0, 6), ("A", 3.0, 7)], "symbol string, close double, trades long")
+    assert table.commit_batch(wide, "w", 0, partition_by=("symbol",)) == 1
+    assert table.commit_batch(wide.drop("trades"), "w", 1, partition_by=("symbol",)) == 2
+    assert table.commit_batch(wide, "w", 1, partition_by=("symbol",)) is None
+    rows = {(r.symbol, r.commit_version): r.trades for r in table.snapshot().collect()}
+    assert rows == {("", 1): 5, (None, 1): 6, ("A", 1): 7, ("", 2): None, (None, 2): None, ("A", 2): None}

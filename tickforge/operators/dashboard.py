@@ -8,15 +8,14 @@ then ``poll_id``, then stored position; exact repeats are separate polls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tickforge.functions.scalars import base_asset, clock_label, pair_label, plottable
 from tickforge.operators.ordered import sequence_within
 
 CHART_POINTS = 20
 CHUNK = "1 hour"  # ordering chunk of observed_at used to number polls per symbol
-
-POINT = "struct<time:string,price:double>"
+BLOCK_POINTS = 10_000  # chart points per task when rolling series are built
 
 
 def plottable_polls(polls: DataFrame) -> DataFrame:
@@ -30,56 +29,49 @@ def pair_labels(polls: DataFrame) -> DataFrame:
             .select("symbol", base_asset("symbol").alias("base_asset"), pair_label("symbol").alias("pair_label")))
 
 
-def _numbered_plottable(polls: DataFrame, chunk: str) -> DataFrame:
-    """Plottable polls with ``_r``, their rank per symbol in poll order.
-
-    ``polls`` must carry ``_file`` and ``_row`` (stored position).
-    """
-    p = plottable_polls(polls).withColumn("time", clock_label("window_start"))
-    order = [F.col("observed_at"), F.col("poll_id"), F.col("_file"), F.col("_row")]
-    return sequence_within(p, "symbol", order, F.window("observed_at", chunk).start, "_r")
-
-
 def chart_points(polls: DataFrame, chunk: str = CHUNK) -> DataFrame:
     """One row per chart point: symbol, seq, poll_id, observed_at, time, price.
 
-    The previous plottable poll is found by an equi-join on ``(symbol, rank-1)``,
-    which spreads evenly however large one symbol is.
+    ``polls`` must carry ``_file`` and ``_row`` (stored position). Polls are compared within chunks of
+    time; the first of a chunk is compared with the last label of the symbol's chunk before.
     """
-    numbered = _numbered_plottable(polls, chunk)
-    prev = numbered.select(F.col("symbol").alias("_ps"), (F.col("_r") + 1).alias("_pr"),
-                           F.col("time").alias("_prev_time"), F.lit(True).alias("_has_prev"))
-    kept = (numbered.join(prev, numbered["symbol"].eqNullSafe(prev["_ps"]) & (numbered["_r"] == prev["_pr"]), "left")
-            .where(F.col("_has_prev").isNull() | ~F.col("time").eqNullSafe(F.col("_prev_time"))))
-    points = sequence_within(kept, "symbol", [F.col("_r")], F.window("observed_at", chunk).start, "seq")
+    order = F.struct("observed_at", "poll_id", "_file", "_row")
+    p = plottable_polls(polls).select("symbol", "poll_id", "observed_at", clock_label("window_start").alias("time"),
+                                      "close", order.alias("_at"), F.window("observed_at", chunk).start.alias("_part"))
+    chunks = Window.partitionBy("symbol").orderBy("_part")
+    before = (p.groupBy("symbol", "_part").agg(F.max_by(F.struct("time"), "_at").alias("_end"))
+              .select(F.col("symbol").alias("_s"), F.col("_part").alias("_p"), F.lag("_end").over(chunks).alias("_end")))
+    within = Window.partitionBy("symbol", "_part").orderBy("_at")
+    last = F.coalesce(F.lag(F.struct("time")).over(within), F.col("_end"))
+    kept = (p.join(before, p["symbol"].eqNullSafe(before["_s"]) & (p["_part"] == before["_p"]))
+            .withColumn("_last", last).where(F.col("_last").isNull() | ~F.col("time").eqNullSafe(F.col("_last.time"))))
+    points = sequence_within(kept, "symbol", [F.col("_at")], F.col("_part"), "seq")
     return points.select("symbol", "seq", "poll_id", "observed_at", "time", F.col("close").alias("price"))
 
 
-def rolling_series(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
+def rolling_series(points: DataFrame, n: int = CHART_POINTS, block: int = BLOCK_POINTS) -> DataFrame:
     """After every point, the chart as it then stood: points ``seq-n+1 .. seq``.
 
-    Each point is copied to the ``n`` series that contain it, and every
-    series is a group of at most ``n`` rows keyed by ``(symbol, seq)``.
+    Points are cut into blocks of ``block``, each with a copy of the ``n - 1`` points before it.
     """
-    copies = points.select("symbol", F.explode(F.sequence("seq", F.col("seq") + (n - 1))).alias("owner"),
-                           F.struct("seq", "time", "price").alias("p"))
-    series = (copies.groupBy("symbol", "owner")
-              .agg(F.sort_array(F.collect_list("p")).alias("_ps"))
-              .select("symbol", F.col("owner").alias("seq"),
-                      F.transform("_ps", lambda p: F.struct(p["time"].alias("time"), p["price"].alias("price")))
-                      .alias("series")))
-    return series.join(points.select("symbol", "seq"), ["symbol", "seq"], "left_semi")
+    own = F.floor((F.col("seq") - 1) / block)
+    reached = F.floor((F.col("seq") + (n - 2)) / block)
+    copies = points.select("symbol", "seq", own.alias("_own"), F.struct("time", "price").alias("_point"),
+                           F.explode(F.sequence(own, reached)).alias("_block"))
+    recent = Window.partitionBy("symbol", "_block").orderBy("seq").rowsBetween(1 - n, 0)
+    return (copies.withColumn("series", F.collect_list("_point").over(recent))
+            .where(F.col("_own") == F.col("_block")).select("symbol", "seq", "series"))
 
 
 def live_series(polls: DataFrame, n: int = CHART_POINTS, chunk: str = CHUNK) -> DataFrame:
     """Per symbol: its last ``n`` points, the close of its last plottable poll and its labels."""
     points = chart_points(polls, chunk)
-    last = points.groupBy("symbol").agg(F.max("seq").alias("_last"))
-    recent = (points.join(last, "symbol").where(F.col("seq") > F.col("_last") - n)
+    newest_first = Window.partitionBy("symbol").orderBy(F.col("seq").desc())
+    recent = (points.withColumn("_back", F.row_number().over(newest_first)).where(F.col("_back") <= n)
               .groupBy("symbol")
               .agg(F.sort_array(F.collect_list(F.struct("seq", "time", "price"))).alias("_ps")))
-    current = (_numbered_plottable(polls, chunk).groupBy("symbol")
-               .agg(F.max_by("close", "_r").alias("current_price")))
+    newest = F.max_by("close", F.struct("observed_at", "poll_id", "_file", "_row"))
+    current = plottable_polls(polls).groupBy("symbol").agg(newest.alias("current_price"))
     return (recent.join(current, "symbol")
             .select("symbol",
                     F.transform("_ps", lambda p: F.struct(p["time"].alias("time"), p["price"].alias("price")))

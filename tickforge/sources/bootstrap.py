@@ -12,7 +12,7 @@ from tickforge.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from tickforge.sources.files import table_exists
 from tickforge.sources.versioned import VersionedTable
 
-HIDDEN = {"commit_version", "attempt"}
+HIDDEN = {"commit_version", "attempt", "folder_symbol"}
 
 
 def _describe(spark: SparkSession, name: str, rows_path: str, commits_path: str,
