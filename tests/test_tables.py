@@ -16,6 +16,7 @@ CASES = [
     (PT.latest_table_version, PT.LATEST_TABLE_VERSION_SQL),
     (PT.schema_evolution_read, PT.SCHEMA_EVOLUTION_READ_SQL),
     (PM.latest_bars, PM.LATEST_BARS_SQL),
+    (PM.rolling_24h_ticker, PM.ROLLING_24H_TICKER_SQL),
     (PM.bar_counts, PM.BAR_COUNTS_SQL),
     (PM.symbol_readiness, PM.SYMBOL_READINESS_SQL),
     (PM.bars_for_symbol, PM.BARS_FOR_SYMBOL_SQL),

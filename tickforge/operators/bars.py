@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tickforge.schemas import BAR_COLUMNS
-
 MINUTE = "1 minute"
 HOUR = "1 hour"
 WATERMARK_DELAY = "10 seconds"
@@ -98,5 +96,18 @@ def rollup_bars(bars: DataFrame, interval: str = HOUR) -> DataFrame:
                     "close", "total_volume", "trade_count", "minute_bars"))
 
 
-def bar_columns(bars: DataFrame) -> DataFrame:
-    return bars.select(*BAR_COLUMNS)
+def rolling_ticker(bars: DataFrame, hours: int = 24) -> DataFrame:
+    """Per symbol and full hour, the price change, range and volume of the ``hours`` before it.
+
+    Bars are rolled up by hour first, so only hourly rows are copied to the hours that cover them.
+    """
+    hourly = rollup_bars(bars.where(F.col("symbol").isNotNull())).withColumn(
+        "ahead", F.explode(F.sequence(F.lit(1), F.lit(hours))))
+    opened, closed = F.col("first_open"), F.col("last_close")
+    return (hourly.groupBy("symbol", (F.col("window_start") + F.make_dt_interval(hours="ahead")).alias("as_of"))
+            .agg(F.min_by("open", "window_start").alias("first_open"), F.max_by("close", "window_start").alias("last_close"),
+                 F.max("high").alias("high"), F.min("low").alias("low"), F.sum("total_volume").alias("total_volume"),
+                 F.sum("minute_bars").alias("bar_count"))
+            .select("symbol", "as_of", "first_open", "last_close",
+                    F.when(opened != 0, 100 * (closed - opened) / opened).alias("change_percent"),
+                    "high", "low", "total_volume", "bar_count"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickforge.operators import market as M
 from tickforge.operators import versions as V
+from tickforge.operators.bars import rolling_ticker
 from tickforge.plans.common import COMMITTED_BARS_SQL, bars_and_commits, gold
 from tickforge.schemas import BAR_COLUMNS
 
@@ -64,6 +65,11 @@ def current_price_as_of(spark: SparkSession, data_dir: str, version: int | None
     return M.current_price(V.committed_bars(bars, commits, v))
 
 
+def rolling_24h_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's market ticker over the past 24 hours, renewed every hour."""
+    return rolling_ticker(gold(spark, data_dir))
+
+
 _WITH = "WITH " + COMMITTED_BARS_SQL.strip()
 _BAR_SELECT = ("symbol, timezone('UTC', window_start) AS window_start, open, high, low, close, total_volume")
 
@@ -105,3 +111,13 @@ SELECT symbol, timezone('UTC', window_start) AS window_start, close FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start DESC) AS k
   FROM committed WHERE symbol IS NOT NULL)
 WHERE k = 1"""
+
+ROLLING_24H_TICKER_SQL = f"""{_WITH},
+seen AS (SELECT *, date_trunc('hour', timezone('UTC', window_start)) + to_hours(ahead) AS as_of
+         FROM committed, range(1, 25) AS hours(ahead) WHERE symbol IS NOT NULL),
+day AS (SELECT symbol, as_of, first(open ORDER BY window_start) AS first_open, last(close ORDER BY window_start) AS last_close,
+               max(high) AS high, min(low) AS low, sum(total_volume) AS total_volume, count(*) AS bar_count
+        FROM seen GROUP BY symbol, as_of)
+SELECT symbol, as_of, first_open, last_close,
+       CASE WHEN first_open <> 0 THEN 100 * (last_close - first_open) / first_open END AS change_percent,
+       high, low, total_volume, bar_count FROM day"""
