@@ -107,8 +107,7 @@ def test_uncommitted_attempt_is_invisible(spark, tmp_path):
     table.bootstrap(GOLD_SCHEMA, ("symbol",))
     bars = spark.createDataFrame([(T0, "ETHUSDT", 1.0, 2.0, 0.5, 1.5, 3.0)], GOLD_SCHEMA)
     # a write whose commit row never landed (the job died in between)
-    (bars.withColumn("commit_version", F.lit(1).cast("bigint")).withColumn("attempt", F.lit("lost"))
-     .write.mode("append").partitionBy("commit_version", "attempt", "symbol").parquet(table.rows_path))
+    table._write_rows(bars, 1, "lost", ("symbol",))
     assert table.rows().count() == 0
     table.commit_batch(bars, "w", 0, "Append", ("symbol",))
     assert table.rows().count() == 1
