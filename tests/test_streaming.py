@@ -69,9 +69,9 @@ def test_late_drops_match_a_brute_force_replay(spark):
     df = (spark.createDataFrame(rows, SILVER_SCHEMA).withColumn("_file", F.lit("f"))
           .withColumn("_row", F.col("trade_id")))
     got = sorted((r.trade_id, r.batch_index) for r in late_drops(df, batch_rows=2).collect())
-    want, seen_max = [], None
+    want, seen_max, next_mark = [], None, None
     for b in range(5):
-        mark = None if seen_max is None else seen_max - dt.timedelta(seconds=10)
+        mark, next_mark = next_mark, None if seen_max is None else seen_max - dt.timedelta(seconds=10)
         for i in (2 * b, 2 * b + 1):
             t = rows[i][0]
             end = T0 + dt.timedelta(seconds=(t - T0).seconds // 60 * 60 + 60)
@@ -217,8 +217,7 @@ def test_modelled_drops_match_a_real_stream_replay(spark, sf001, tmp_path):
     table = VersionedTable.at(spark, str(tmp_path / "gold"))
     start_gold_stream(stream, table, str(tmp_path / "ck"), "append", {"availableNow": True},
                       state_partitions=4).awaitTermination()
-    # a running stream checks late rows against the previous batch's watermark
-    dropped = late_drops(trades, watermark_lag=2).drop("window_start", "batch_index")
+    dropped = late_drops(trades).drop("window_start", "batch_index")
     kept = read_table(spark, sf001, "trades").exceptAll(dropped)
     from tickforge.operators import bars as B
     want = B.closed_bars(kept)

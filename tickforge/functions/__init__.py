@@ -1,13 +1,13 @@
 """Column functions: JSON payload access, time, numbers and display text."""
 
-from tickforge.functions.json import feed_payload, is_object, parse, typed_member
+from tickforge.functions.json import is_object, parse
 from tickforge.functions.scalars import (
-    alert_text, base_asset, clock_label, event_time, money, normalize_symbol,
+    alert_text, base_asset, clock_label, event_time, money,
     pair_label, plottable, status_label, timestamp_text, to_number, utc_text,
 )
 
 __all__ = [
-    "alert_text", "base_asset", "clock_label", "event_time", "feed_payload", "money",
-    "is_object", "normalize_symbol", "pair_label", "parse", "plottable", "typed_member",
+    "alert_text", "base_asset", "clock_label", "event_time", "money",
+    "is_object", "pair_label", "parse", "plottable",
     "status_label", "timestamp_text", "to_number", "utc_text",
 ]

@@ -40,11 +40,6 @@ def to_number(text: Column | str) -> Column:
     return F.when(_col(text).rlike(DECIMAL_PATTERN), _col(text).try_cast("double"))
 
 
-def normalize_symbol(symbol: Column | str) -> Column:
-    """Symbols are compared upper-cased."""
-    return F.upper(_col(symbol))
-
-
 def utc_text(ts: Column | str, pattern: str) -> Column:
     """Format a timestamp as UTC wall-clock text, whatever the session time zone."""
     return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), pattern)

@@ -54,14 +54,6 @@ def ohlcv(trades: DataFrame, interval: str = MINUTE) -> DataFrame:
                     "open", "high", "low", "close", "total_volume"))
 
 
-def ohlcv_windows(trades: DataFrame, interval: str = MINUTE) -> DataFrame:
-    """Bars keeping the ``window`` struct and naming the sum ``volume``."""
-    return (windowed(trades, interval)
-            .groupBy("window", "symbol")
-            .agg(*bar_aggregates("volume"))
-            .select("window", "symbol", "open", "high", "low", "close", "volume"))
-
-
 def closed_bars(trades: DataFrame, interval: str = MINUTE, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Bars whose window has passed the watermark (max event time minus ``delay``).
 

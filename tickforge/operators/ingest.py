@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tickforge.functions.json import is_object, member, parse, typed_value
 from tickforge.functions.scalars import event_time, to_number
-from tickforge.schemas import SILVER_SCHEMA
 
 # Event type of trade payloads; matched exactly, case-sensitive.
 TRADE_EVENT = "trade"
@@ -78,6 +77,11 @@ def keep_trades(feed: DataFrame) -> DataFrame:
     return kept.select("broker_partition", "broker_offset", payload.alias("payload"))
 
 
+def payload_time(payload: Column) -> Column:
+    """Event time of a trade payload variant: its integer ``E`` in epoch milliseconds."""
+    return event_time(typed_value(member(payload, "E"), "integer"))
+
+
 # Payload keys read into Silver, with their JSON kinds.
 TRADE_KEYS = (("E", "integer"), ("s", "string"), ("p", "string"), ("q", "string"), ("m", "boolean"),
               ("t", "integer"))
@@ -126,8 +130,3 @@ def select_symbols(trades: DataFrame, symbols: Iterable[str] = DEFAULT_SYMBOLS)
     """Keep trades whose stored symbol equals one upper-cased list entry exactly."""
     wanted = sorted({s.upper() for s in symbols})
     return trades.where(F.col("symbol").isin(wanted))
-
-
-def conform_silver(trades: DataFrame) -> DataFrame:
-    """Project any trades frame onto the declared Silver columns and types."""
-    return trades.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields])

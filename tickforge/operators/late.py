@@ -1,10 +1,12 @@
 """Which trades a watermarked bar stream drops when Silver is replayed in fixed micro-batches.
 
 Trades are replayed in stored order, ``batch_rows`` per micro-batch. The
-watermark in force for batch ``k`` is the greatest timestamp of batches
-before ``k`` minus the delay; a trade is dropped when its window end is at
-most that watermark. The running maximum over batches is a two-level scan
-(per block of batches, then across blocks), so no task sees every batch.
+watermark of a batch is the greatest timestamp of the batches before it minus
+the delay. A bar is emitted by the first batch whose watermark passes its end,
+with that batch's own trades still counted, so a trade of batch ``k`` is
+dropped when its window end is at most the watermark of batch ``k - 1``. The
+running maximum over batches is a two-level scan (per block of batches, then
+across blocks), so no task sees every batch.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tickforge.operators.bars import MINUTE, WATERMARK_DELAY
+from tickforge.schemas import SILVER_SCHEMA
 
+TRADE_COLUMNS = SILVER_SCHEMA.fieldNames()
 BATCH_ROWS = 1000
 BLOCK = 4096  # batches per block of the running-maximum scan
 
@@ -39,24 +43,25 @@ def running_max_before(values: DataFrame, index: str, value: str, block: int = B
             .select(index, F.greatest(F.col("_carry"), F.max(value).over(inside)).alias("max_before")))
 
 
-def late_drops(trades: DataFrame, batch_rows: int = BATCH_ROWS, delay: str = WATERMARK_DELAY,
-               interval: str = MINUTE, watermark_lag: int = 1) -> DataFrame:
-    """Trade rows dropped as too late, with their ``window_start`` and ``batch_index``.
+def with_lateness(trades: DataFrame, batch_rows: int = BATCH_ROWS, delay: str = WATERMARK_DELAY,
+                  interval: str = MINUTE) -> DataFrame:
+    """Timed trade rows with ``window_start``, ``batch_index`` and whether a stream drops them as ``late``.
 
-    With ``watermark_lag=1`` batch ``k`` is checked against the timestamps of
-    batches before ``k``. Spark's stateful operators check late rows against
-    the watermark of the previous micro-batch, which comes from batches before
-    ``k - 1``: ``watermark_lag=2`` reproduces what a running stream drops.
     ``trades`` must carry ``_file`` and ``_row`` (stored position).
     """
     placed = stored_position(trades).withColumn("batch_index", F.floor(F.col("_pos") / batch_rows).cast("bigint"))
+    # A batch's timestamps count from the second batch after it.
     batch_max = (placed.groupBy("batch_index").agg(F.max("timestamp").alias("_tmax"))
-                 .withColumn("batch_index", F.col("batch_index") + (watermark_lag - 1)))
+                 .withColumn("batch_index", F.col("batch_index") + 1))
     marks = running_max_before(batch_max, "batch_index", "_tmax").select(
         "batch_index", (F.col("max_before") - F.expr(f"INTERVAL {delay}")).alias("_watermark"))
     window = F.window("timestamp", interval)
     return (placed.where(F.col("timestamp").isNotNull())
             .join(marks, "batch_index", "left")
-            .withColumn("window_start", window.start)
-            .where(window.end <= F.col("_watermark"))
-            .select("timestamp", "symbol", "price", "volume", "m", "trade_id", "window_start", "batch_index"))
+            .select(*TRADE_COLUMNS, window.start.alias("window_start"), "batch_index",
+                    F.coalesce(window.end <= F.col("_watermark"), F.lit(False)).alias("late")))
+
+
+def late_drops(trades: DataFrame, **replay) -> DataFrame:
+    """Trade rows dropped as too late, with their ``window_start`` and ``batch_index``."""
+    return with_lateness(trades, **replay).where("late").drop("late")

@@ -57,12 +57,15 @@ def for_symbol(bars: DataFrame, symbol: str) -> DataFrame:
 
 
 def requested_symbols(spark: SparkSession, bars: DataFrame,
-                      symbols: Iterable[str] | None = None) -> DataFrame:
+                      symbols: Iterable[str] | DataFrame | None = None) -> DataFrame:
     """Symbols a status query answers for.
 
-    A given list is upper-cased and de-duplicated; by default every non-null
-    stored symbol that equals its own upper case.
+    A given list is upper-cased and de-duplicated, a table with a column
+    ``symbol`` is taken as it is; by default every non-null stored symbol that
+    equals its own upper case.
     """
+    if isinstance(symbols, DataFrame):
+        return symbols
     if symbols is not None:
         wanted = sorted({s.upper() for s in symbols})
         return spark.createDataFrame([(s,) for s in wanted], "symbol string")

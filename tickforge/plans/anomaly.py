@@ -11,6 +11,7 @@ from tickforge.operators import anomaly as A
 from tickforge.operators import forest as FO
 from tickforge.operators import market as M
 from tickforge.operators import versions as V
+from tickforge.operators.evaluation import detector_quality, judge_held_out
 from tickforge.operators.verdicts import commit_verdicts
 from tickforge.plans.common import COMMITTED_BARS_SQL, bars_and_commits, gold
 from tickforge.plans.tables import middle_version
@@ -79,12 +80,16 @@ def status_as_of_version(spark: SparkSession, data_dir: str, version: int | None
     return A.market_status(V.committed_bars(bars, commits, v), wanted)
 
 
-def watchlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status records of the active watchlist's symbols, trimmed and upper-cased."""
+def watched_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols of the active watchlist, trimmed and upper-cased."""
     watchlist = read_table(spark, data_dir, "watchlist")
     trimmed = F.regexp_replace("symbol", r"^\s+|\s+$", "")
-    symbols = watchlist.where(F.col("active")).select(F.upper(trimmed).alias("symbol")).distinct()
-    return A.market_status(gold(spark, data_dir), symbols)
+    return watchlist.where(F.col("active")).select(F.upper(trimmed).alias("symbol")).distinct()
+
+
+def watchlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status records of the active watchlist's symbols."""
+    return A.market_status(gold(spark, data_dir), watched_symbols(spark, data_dir))
 
 
 def anomaly_alert_events(spark: SparkSession, data_dir: str, alerts_path: str | None = None) -> DataFrame:
@@ -114,6 +119,13 @@ def score_with_saved_forest(spark: SparkSession, data_dir: str, version: int | N
     return A.score_with_stored_forest(spark, newer, path)
 
 
+def detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every held-out bar with its score, flag and crash label; return the quality per symbol."""
+    path = f"{new_work_path(spark, 'evaluation')}/held_out"
+    judge_held_out(gold(spark, data_dir)).write.parquet(path)
+    return detector_quality(spark.read.parquet(path))
+
+
 def verdict_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every commit that wrote bars of a symbol, the verdict its newest bar had then."""
     return commit_verdicts(V.listed_rows(*bars_and_commits(spark, data_dir)))

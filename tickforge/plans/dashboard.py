@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickforge.operators import dashboard as D
+from tickforge.operators.price_audit import audit_polls
+from tickforge.operators.versions import listed_rows
+from tickforge.plans.common import bars_and_commits
 from tickforge.sources.files import read_table, with_row_position
 
 
@@ -37,6 +40,31 @@ def dashboard_live_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.live_series(with_row_position(polls(spark, data_dir)))
 
 
+def dashboard_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every poll against the newest Gold bar committed at that moment: stale or wrong prices shown to users."""
+    bars, commits = bars_and_commits(spark, data_dir)
+    return audit_polls(polls(spark, data_dir), listed_rows(bars, commits), commits)
+
+
+# The bars of the version that each poll could see, newest first.
+DASHBOARD_PRICE_AUDIT_SQL = """
+WITH p AS (SELECT *, (SELECT max(version) FROM bar_commits WHERE committed_at <= observed_at) AS version
+           FROM (SELECT DISTINCT ON (poll_id) * FROM price_polls)),
+asked AS (SELECT DISTINCT symbol, version FROM p),
+held AS (SELECT a.symbol, a.version, b.window_start, max(b.commit_version) AS newest
+         FROM asked a JOIN bars b ON b.symbol = a.symbol AND b.commit_version <= a.version
+         WHERE b.commit_version IN (SELECT version FROM bar_commits) GROUP BY ALL),
+top AS (SELECT symbol, version, max(window_start) AS window_start FROM held GROUP BY ALL HAVING count(*) >= 2),
+g AS (SELECT top.symbol, top.version, top.window_start AS gw, b.close AS gc
+      FROM top JOIN held USING (symbol, version, window_start)
+      JOIN bars b ON b.symbol = held.symbol AND b.window_start = held.window_start AND b.commit_version = held.newest)
+SELECT poll_id, p.symbol, timezone('UTC', observed_at) AS observed_at, p.version,
+       timezone('UTC', window_start) AS window_start, close, timezone('UTC', gw) AS gold_window_start, gc AS gold_close,
+       CASE WHEN window_start IS NOT DISTINCT FROM gw AND close IS NOT DISTINCT FROM gc THEN 'current'
+            WHEN window_start IS NOT DISTINCT FROM gw THEN 'wrong_price'
+            WHEN window_start IS NULL OR window_start < gw THEN 'stale' ELSE 'ahead' END AS outcome
+FROM p LEFT JOIN g ON g.symbol = p.symbol AND g.version = p.version"""
+
 PLOTTABLE_PRICES_SQL = """
 SELECT poll_id, symbol, timezone('UTC', observed_at) AS observed_at, timezone('UTC', window_start) AS window_start, close
 FROM price_polls WHERE close IS NOT NULL AND NOT isnan(close) AND close <> 0"""
