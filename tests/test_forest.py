@@ -141,3 +141,11 @@ def test_watchlist_symbols_are_trimmed_upper_cased_and_distinct(spark, sf001, tm
     assert set(status) == {"BTCUSDT", "NODATAUSDT"}
     assert status["NODATAUSDT"].status == "waiting" and status["NODATAUSDT"].bar_count == 0
     assert status["BTCUSDT"].status == "ready"
+
+
+def test_stored_forest_holds_every_tree_of_every_scored_symbol(spark, sf001):
+    sizes = {r.symbol: r.n for r in PA.gold(spark, sf001).where("symbol IS NOT NULL").groupBy("symbol")
+             .agg(F.count(F.lit(1)).alias("n")).where("n >= 10").collect()}
+    roots = PA.isolation_forest_fit(spark, sf001).where("node = 0").collect()
+    assert {(r.symbol, r.tree) for r in roots} == {(s, t) for s in sizes for t in range(100)}
+    assert len(roots) == 100 * len(sizes) and all(r.size == min(256, sizes[r.symbol]) for r in roots)

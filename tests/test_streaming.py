@@ -162,11 +162,12 @@ def test_latest_start_skips_existing_records_and_resumes(spark, tmp_path):
 
 @pytest.mark.parametrize("plan,sql", [
     (PS.gold_stream_append, PB.CLOSED_BARS_SQL),
+    (PS.gold_backfill_available_now, PB.CLOSED_BARS_SQL),
     (PS.gold_stream_complete, PS.GOLD_STREAM_COMPLETE_SQL),
     (PS.silver_as_stream, PS.SILVER_AS_STREAM_SQL),
     (PS.late_trade_drops, PS.LATE_TRADE_DROPS_SQL),
     (PI.silver_replay_ingest, PI.PARSE_TRADES_SQL),
-], ids=["gold_stream_append", "gold_stream_complete", "silver_as_stream", "late_trade_drops",
+], ids=["gold_stream_append", "gold_backfill_available_now", "gold_stream_complete", "silver_as_stream", "late_trade_drops",
         "silver_replay_ingest"])
 def test_stream_plans_match_sql(spark, sf001, plan, sql):
     assert_matches_sql(plan(spark, sf001), sf001, sql)
