@@ -82,7 +82,7 @@ def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     wrong = needs_restating(bars)
     gold = VersionedTable.at(spark, f"{new_work_path(spark, 'restatement')}/gold", GOLD_SCHEMA)
     for batch, rows in enumerate((as_gold(bars.where("published_trades > 0"), "published"), as_gold(wrong, "corrected"))):
-        gold.commit_batch(rows, "restatement", batch, "Append", ("symbol",), (F.to_date("window_start"),))
+        gold.commit_batch(rows, "restatement", batch, "Append", ("symbol",), (F.trunc("window_start", "month"),))
     return wrong.drop("published_trades")
 
 
