@@ -2,42 +2,30 @@
 
 A notice is a template of word pairs. Texts are read in overlapping windows, twice as long as
 the templates of a size class and half a window apart, so that every notice lies whole in one
-of them. MinHash values of the windows retrieve templates: with 16 bands of one value each, a
-window that shares half of its known word pairs with a template misses it once in 65,000 times.
-The share of the template's pairs in the window is then checked exactly.
+of them. MinHash values of the windows retrieve templates: with 64 bands of one value each, a
+window in which a template makes up a fifth of the known word pairs misses it about once in a
+million times. The share of the template's pairs in the window is then checked exactly.
+
+Long notices may differ by a few words, but not in those that tell licenses apart: the number
+after "version", and most of what a template has over a similar one of another license.
 
 Pairs that occur in no template cannot take part in a match. They are dropped by a join before
-the windows are built, which leaves few windows to hash.
+the windows are built, and windows with fewer pairs than any template needs are not hashed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tickforge.llm.license_notices import NOTICES
 from tickforge.llm.worktables import stored
 from tickforge.sources.files import read_table
 
-BANDS = 16
-CONTAINMENT = 0.95
+BANDS = 64
+CONTAINMENT = 0.8
 # Word pairs of all templates that are broadcast at once; more are searched for by a plain join.
 BROADCAST_PAIRS = 200_000
 
-# Short notices as authors write them into pages and files.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-]
-
 
 def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
@@ -51,23 +39,41 @@ def _pairs(df: DataFrame, *keep: str) -> DataFrame:
         .where("after IS NOT NULL").drop("after")
 
 
-def _signature(pair: str) -> list[Column]:
-    return [F.min(F.xxhash64(pair, F.lit(band))).alias(f"least_{band}") for band in range(BANDS)]
+def _bands(pairs: str) -> Column:
+    """One row per band, with the least hash of the pairs in it."""
+    return F.explode(F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.xxhash64(
+        band, F.array_min(F.transform(pairs, lambda pair: F.xxhash64(pair, band))))))
 
 
-def _bands() -> Column:
-    return F.explode(F.array(*(F.xxhash64(F.lit(band), f"least_{band}") for band in range(BANDS))))
+def _known(templates: DataFrame, containment: float) -> DataFrame:
+    """Templates with their pairs, the number that a window must hold, and the pairs that set them
+    apart from the most similar template of each other license."""
+    listed = _pairs(templates.where("license IS NOT NULL").distinct()
+                    .select("license", F.xxhash64("license", "text").alias("id"), words(F.col("text")).alias("words")),
+                    "license", "id")
+    known = listed.groupBy("license", "id").agg(F.collect_set("pair").alias("template"), F.max("place").alias("last"))
+    # A changed word breaks two pairs. Where that is too much, none may be missing.
+    spare = F.floor(F.size("template") * (1 - containment) + 1e-9)
+    known = known.withColumn("least", F.size("template") - F.when(spare >= 2, spare).otherwise(0))
+    # Size class: the least power of two that holds the template's pairs.
+    known = stored(known.withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.col("last") + 1))).cast("int")), "templates")
+    pairs = known.select("license", "id", "least", F.explode("template").alias("pair"))
+    other = pairs.select(F.col("license").alias("other_license"), F.col("id").alias("other"), "pair")
+    similar = pairs.join(known.where(F.col("least") < F.size("template")).select("id"), "id", "left_semi").join(other, "pair") \
+        .where("license != other_license").groupBy("id", "other_license", "other", "least").agg(F.count(F.lit(1)).alias("common")) \
+        .where("common >= least").groupBy("id", "other_license").agg(F.max_by("other", F.struct("common", "other")).alias("other"))
+    apart = similar.join(known.select("id", "template"), "id") \
+        .join(known.select(F.col("id").alias("other"), F.col("template").alias("other_template")), "other") \
+        .groupBy("id").agg(F.collect_set(F.array_except("template", "other_template")).alias("apart"))
+    return stored(known.join(apart, "id", "left").withColumn("apart", F.coalesce("apart", F.array().cast("array<array<string>>")))
+                  .withColumn("versions", F.filter("template", lambda pair: pair.rlike(r"^version \p{N}"))), "known-templates")
 
 
 def license_matches(docs: DataFrame, templates: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """``text_key, license, containment`` for each distinct text (by MD5) and each template of
-    ``templates`` (``license, text``) that it holds to at least ``containment``. By default a
-    notice of under 20 pairs must be complete, while a longer one may differ a little."""
-    listed = _pairs(templates.where("license IS NOT NULL").select("license", words(F.col("text")).alias("words")), "license")
-    known = listed.groupBy("license").agg(F.collect_set("pair").alias("template"), F.max("place").alias("last"),
-                                          *_signature("pair"))
-    # Size class: the least power of two that holds the template's pairs.
-    known = stored(known.withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.col("last") + 1))).cast("int")), "templates")
+    """``text_key, license, containment`` for each distinct text (by MD5) and each license with a
+    template in ``templates`` (``license, text``) that the text holds to at least ``containment``.
+    By default a notice of under 10 pairs must be complete, while a longer one may differ a little."""
+    known = _known(templates, containment)
     sought = known.select("span", F.explode("template").alias("pair")).groupBy("pair").agg(F.collect_set("span").alias("spans"))
     small = sought.count() <= BROADCAST_PAIRS
     found = _pairs(docs.select(F.md5("text").alias("text_key"), words(F.col("text")).alias("words")), "text_key") \
@@ -75,19 +81,23 @@ def license_matches(docs: DataFrame, templates: DataFrame, containment: float =
     inside = found.select("text_key", "place", "pair", F.explode("spans").alias("span")) \
         .withColumn("half", F.floor(F.col("place") / F.col("span"))) \
         .withColumn("window", F.explode(F.array(F.col("half") - 1, "half")))
-    windows = inside.groupBy("text_key", "span", "window").agg(F.collect_set("pair").alias("pairs"), *_signature("pair"))
-    candidates = windows.select("text_key", "span", "pairs", _bands().alias("band")) \
-        .join(known.select("license", "template", "span", _bands().alias("band")), ["span", "band"])
-    held = F.size(F.array_intersect("pairs", "template")) / F.size("template")
-    return candidates.groupBy("text_key", "license").agg(F.max(held).alias("containment")) \
-        .where(F.col("containment") >= containment)
+    fewest = known.groupBy("span").agg(F.min("least").alias("fewest"))
+    windows = inside.groupBy("text_key", "span", "window").agg(F.collect_set("pair").alias("pairs")) \
+        .join(F.broadcast(fewest), "span").where(F.size("pairs") >= F.col("fewest"))
+    candidates = windows.select("text_key", "span", "pairs", _bands("pairs").alias("band")) \
+        .join(known.select("license", "template", "least", "apart", "versions", "span", _bands("template").alias("band")),
+              ["span", "band"])
+    held = F.size(F.array_intersect("pairs", "template"))
+    told_apart = F.forall("apart", lambda own: 2 * F.size(F.array_intersect("pairs", own)) >= F.size(own))
+    return candidates.where((held >= F.col("least")) & (F.size(F.array_except("versions", "pairs")) == 0) & told_apart) \
+        .groupBy("text_key", "license").agg(F.max(held / F.size("template")).alias("containment"))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     """``doc_id, n_licenses, licenses``, one row per document, with the names sorted.
 
     Null and empty texts hold no notice; repeated rows get equal results; templates of fewer than
-    two words match nothing, and a repeated license name pools its texts. Only ``doc_id`` and
+    two words match nothing, and a license may have any number of templates. Only ``doc_id`` and
     ``text`` are read.
     """
     found = license_matches(docs, templates).groupBy("text_key").agg(F.array_sort(F.collect_set("license")).alias("licenses"))
