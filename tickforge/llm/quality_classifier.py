@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tickforge.llm.folds import fold
 from tickforge.llm.textbytes import IS_SPACE, text_runs
+from tickforge.llm.worktables import stored
 from tickforge.sources.files import read_table
 
-# At most about this many documents are read to fit the model.
+# The model is fitted on about this many of all documents, and on this many labelled ones at most.
 SAMPLE_ROWS = 30_000
+LABELLED_ROWS = 30_000
 GOOD_FROM = 0.3
 RANGES = 10
 
@@ -113,26 +115,35 @@ def fit_non_negative(good: np.ndarray, unlabelled: np.ndarray, prior: float, ste
     return QualityModel(borders, weights[:-1].reshape(len(MEASURES), width), float(weights[-1]))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
-    """Fit on a sample of about ``sample_rows`` of ``docs``, chosen by a hash of ``doc_id``.
+def _sampled(rows: int, total: int, salt: str) -> Column:
+    """Whether a hash of ``doc_id`` puts a row among about ``rows`` of ``total``."""
+    share = min(1.0, rows / max(total, 1))
+    return F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1_000_000_000)) < int(share * 1_000_000_000 + 1)
 
-    Sampled documents labelled good are the trusted positives, the whole sample is the
-    unlabelled text, and the class prior is the good share of the sample's labels. Only
-    measures reach the driver, never texts. Returns None when no good text is known.
+
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
+                labelled_rows: int = LABELLED_ROWS) -> QualityModel | None:
+    """Fit on two samples of ``docs``, both chosen by a hash of ``doc_id``.
+
+    About ``sample_rows`` of all documents are the unlabelled text. The labelled documents, all of
+    them or about ``labelled_rows``, give the trusted positives and the class prior, so a few labels
+    in a large corpus all count. Only measures reach the driver, never texts. Returns None when no
+    good text is known.
     """
-    share = min(1.0, sample_rows / max(docs.count(), 1))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("quality sample")), F.lit(1_000_000)) < int(share * 1_000_000 + 1)
+    marks = stored(labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
+                   .groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+                   .join(docs.select("doc_id"), "doc_id", "left_semi"), "quality-labels")
+    marks = marks.where(_sampled(labelled_rows, marks.count(), "label sample"))
     measures = F.arrow_udf(lambda text: pa.array(list(text_measures(text)), pa.list_(pa.float64())), "array<double>")
-    marks = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()) \
-        .where(chosen).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    rows = docs.where(chosen).select("doc_id", measures(F.col("text")).alias("measures")) \
-        .join(marks, "doc_id", "left").select("measures", "quality").toPandas()
-    marked = rows["quality"].dropna()
-    if not (marked > 0.5).any():
+    rows = docs.select("doc_id", "text", _sampled(sample_rows, docs.count(), "quality sample").alias("chosen")) \
+        .join(F.broadcast(marks), "doc_id", "left").where("chosen OR quality IS NOT NULL") \
+        .select(measures(F.col("text")).alias("measures"), "chosen", "quality").toPandas()
+    good, marked = (rows["quality"] > 0.5).to_numpy(), rows["quality"].notna().to_numpy()
+    chosen = rows["chosen"].to_numpy(dtype=bool)
+    if not good.any() or not chosen.any():
         return None
     every = np.stack(rows["measures"])
-    prior = min(float((marked > 0.5).mean()), 0.99)
-    return fit_non_negative(every[(rows["quality"] > 0.5).to_numpy()], every, prior)
+    return fit_non_negative(every[good], every[chosen], min(float(good.sum() / marked.sum()), 0.99))
 
 
 def quality_score(model: QualityModel | None, text: Column) -> Column:
