@@ -14,7 +14,9 @@ gives the same answer:
 3. The extended repeats of each text are joined and cut out.
 
 Occurrences with equal surroundings are counted before they are moved, so masses of exact copies
-reach a task as one row.
+reach a task as one row. A core that occurs very often, as in a footer of many pages, would still
+bring a row for each of its surroundings into one task. There every window around the core is
+counted by its key instead, which gives the same repeats and spreads over tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from tickforge.sources.files import read_table
 
 REPEAT_BYTES = 400
 PACK_ROWS = 20_000
+# Cores with more occurrences are not compared in one task.
+CROWDED = 10_000
 
 
 def _sizes(length: int) -> tuple[int, int]:
@@ -186,6 +190,18 @@ def _extended(need: int):
     return each_core
 
 
+def _counted(distinct: DataFrame, need: int) -> DataFrame:
+    """``whole, back, ahead`` like ``_extended``, from a count of every window around each core."""
+    windows = distinct.withColumn("before", F.explode(F.expr(
+        f"sequence(greatest(0, {need} - octet_length(right)), least({need}, octet_length(left)))"))) \
+        .select("whole", "before", "n", F.xxhash64(
+            "core", "before", F.expr("substring(left, octet_length(left) - before + 1, before)"),
+            F.expr(f"substring(right, 1, {need} - before)")).alias("window"))
+    again = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
+    return windows.join(again, "window").groupBy("whole") \
+        .agg(F.max("before").alias("back"), (F.lit(need) - F.min("before")).alias("ahead"))
+
+
 def repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """``text_key, repeat, start, end``: every occurrence, by byte, of strings of ``length`` bytes or
     more that start at two places or more. ``text_key`` is Spark's xxhash64 of the text."""
@@ -198,11 +214,17 @@ def repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     around = stored(texts.join(places, "text_key")
                     .select("text_key", F.explode(cores(F.col("text"), F.col("places"), length)).alias("core"))
                     .select("text_key", "core.*"), "cores")
-    distinct = around.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.first("left").alias("left"),
-                                                   F.first("right").alias("right"))
+    crowded = stored(around.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED).select("core"),
+                     "crowded-cores")
+    distinct = lambda rows: rows.groupBy("core", "whole").agg(
+        F.count(F.lit(1)).alias("n"), F.first("left").alias("left"), F.first("right").alias("right"))
+    some = not crowded.isEmpty()
+    few = around.join(F.broadcast(crowded), "core", "left_anti") if some else around
     packs = max(16, around.count() // PACK_ROWS)
-    grown = distinct.withColumn("pack", F.pmod("core", F.lit(packs))).groupBy("pack") \
+    grown = distinct(few).withColumn("pack", F.pmod("core", F.lit(packs))).groupBy("pack") \
         .applyInPandas(_extended(block - 1), "whole long, back int, ahead int")
+    if some:
+        grown = grown.union(_counted(distinct(around.join(F.broadcast(crowded), "core", "left_semi")), block - 1))
     return around.select("text_key", "start", "whole").join(grown, "whole") \
         .select("text_key", F.col("whole").alias("repeat"), (F.col("start") - F.col("back")).alias("start"),
                 (F.col("start") + (length - block + 1) + F.col("ahead")).alias("end"))
