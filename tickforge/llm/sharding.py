@@ -1,11 +1,11 @@
 """Sharding by vector bin packing: bytes, tokens and rows are balanced together.
 
-Documents with equal texts form a group and stay in one shard unless the group is large.
-The packer sees a bounded number of units, whatever the corpus holds: a group above 1/8000 of
-the bytes or rows is a unit (there can be only 16,000 of those), one above a tenth of a shard
-is cut into parts, and all smaller groups are pooled by hash into 8,000 units. Units are placed
-from the largest down, each into the shard where the dot product of its sizes with the shard's
-remaining capacity is highest.
+Documents with equal texts form a group and stay in one shard; only a group a tenth larger than a
+whole shard is cut. The packer sees a bounded number of units, whatever the corpus holds: a group
+above 1/8000 of the bytes or rows is a unit (there can be only 16,000 of those), and all smaller
+groups are pooled by hash into 8,000 units. Units are placed from the largest down, each into the
+shard where the dot product of its sizes with the shard's remaining capacity is highest, among those
+that have room for its bytes; if none has, into the one with most room.
 """
 
 from __future__ import annotations
@@ -18,18 +18,21 @@ from tickforge.sources.files import read_table
 
 SHARDS = 40
 POOLS = 8_000
+WHOLE_GROUP = 1.1     # shards that a group may fill before it is cut
+PARTS_PER_SHARD = 10  # pieces of a group that is larger than a shard
 SIZES = ("bytes", "tokens", "rows")
 ROW_OVERHEAD = 16
 SLOT_ROWS = 100_000
 
 
 def pack(units: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each unit; ``units`` has one row of sizes per unit."""
+    """Shard of each unit; ``units`` has one row of sizes per unit, bytes first."""
     sizes = units / np.maximum(units.sum(axis=0), 1)
     room = np.full((shards, sizes.shape[1]), 1 / shards)
     placed = np.zeros(len(sizes), dtype=np.int64)
     for i in np.argsort(-sizes.max(axis=1), kind="stable"):
-        placed[i] = best = int(np.argmax(room @ sizes[i]))
+        fits = room[:, 0] >= sizes[i, 0]
+        placed[i] = best = int(np.argmax(np.where(fits, room @ sizes[i], -np.inf) if fits.any() else room[:, 0]))
         room[best] -= sizes[i]
     return placed
 
@@ -49,8 +52,9 @@ def with_shards(rows: DataFrame, sizes: DataFrame, shards: int = SHARDS) -> Data
     total = {s: total[s] or 0 for s in SIZES}
     groups = sizes.groupBy("group").agg(*(F.sum(s).alias(s) for s in SIZES))
     share = F.greatest(*(F.col(s) / max(total[s], 1) for s in ("bytes", "rows")))
-    large = groups.select("group", share.alias("share")).where(F.col("share") > 1 / POOLS) \
-        .select("group", F.ceil(F.col("share") * shards * 10).alias("parts"))
+    in_shards = F.col("bytes") / max(total["bytes"], 1) * shards
+    parts = F.when(in_shards > WHOLE_GROUP, F.ceil(in_shards * PARTS_PER_SHARD)).otherwise(1).cast("long")
+    large = groups.where(share > 1 / POOLS).select("group", parts.alias("parts"))
     large = stored(large, "large-groups")
 
     def units(df: DataFrame) -> DataFrame:
@@ -88,8 +92,8 @@ def with_slots(rows: DataFrame) -> DataFrame:
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``docs`` with ``shard`` and ``slot``; columns of those names are replaced, others stay.
 
-    Null and empty texts weigh their row overhead and form one group, which is cut like any
-    large group. Rows that agree in id and text may get any order among themselves. An empty
+    Equal texts share a shard unless together they exceed one. Null and empty texts weigh their
+    row overhead and form one group. Rows that agree in id and text may get any order among themselves. An empty
     table stays empty.
     """
     rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("group"), F.struct("*").alias("doc"))
