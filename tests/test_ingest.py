@@ -74,3 +74,24 @@ def test_tables_read_before_their_first_write(spark, tmp_path):
     assert tables.latest_table_version(spark, str(tmp_path)).first()[0] == 0
     for plan in (tables.table_snapshot, tables.table_history, market.latest_bars, bars.ohlcv_minute_bars):
         assert plan(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("wrapped", [True, False])
+def test_published_numbers_keep_every_digit(spark, wrapped):
+    # Made-up trades with numbers that a double cannot hold.
+    payloads = ['{"e":"trade","x":0.12345678901234567890123}', '{ "e" : "trade", "x":1e400 , "y":[{"data":-2.50E-3}]}',
+                '{"e":"trade","x":12345678901234567890123456789012345678901234567890}', '{"e":"trade","s":"\\u00e9 \\"data\\":1e5,"}']
+    texts = [f'{{"stream" : "a\\"b", "data": {p} , "z":null}}' if wrapped else p for p in payloads]
+    feed = spark.createDataFrame([(0, i, None, t) for i, t in enumerate(texts)],
+                                 "broker_partition int, broker_offset long, ingest_ts timestamp, value string")
+    assert [r.payload for r in ingest.keep_trades(feed).orderBy("broker_offset").collect()] == payloads
+
+
+def test_the_last_of_repeated_payloads_is_published(spark):
+    # Made-up messages with two payloads, with and without long numbers.
+    texts = ['{"data":{"e":"kline"},"data":{"e":"trade","t":1}}', '{"data":{"e":"trade","t":2},"data":{"e":"kline"}}',
+             '{"data":{"e":"kline"},"data":{"e":"trade","t":3,"x":0.12345678901234567}}']
+    feed = spark.createDataFrame([(0, i, None, t) for i, t in enumerate(texts)],
+                                 "broker_partition int, broker_offset long, ingest_ts timestamp, value string")
+    published = {r.broker_offset: json.loads(r.payload)["t"] for r in ingest.keep_trades(feed).collect()}
+    assert published == {0: 1, 2: 3}

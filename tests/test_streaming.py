@@ -138,8 +138,8 @@ def test_complete_mode_writes_full_snapshots(spark, tmp_path):
 
 
 def test_kafka_options():
-    opts = bronze.kafka_read_options("kafka://127.0.0.1:29092/bronze_market_trades", "latest", False, 1000)
-    assert opts == {"kafka.bootstrap.servers": "127.0.0.1:29092", "subscribe": "bronze_market_trades",
+    opts = bronze.kafka_read_options("kafka://127.0.0.1:29092/trades", "latest", False, 1000)
+    assert opts == {"kafka.bootstrap.servers": "127.0.0.1:29092", "subscribe": "trades",
                     "startingOffsets": "latest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "1000"}
     assert bronze.kafka_write_options("kafka://h:1/t")["kafka.acks"] == "all"
 

@@ -74,6 +74,7 @@ def test_bootstrap_reports_existing_tables(spark, sf001):
     rows = {r.table_name: r for r in PT.table_bootstrap(spark, sf001).collect()}
     assert rows["gold"].version == PT.latest_table_version(spark, sf001).first()[0]
     assert rows["gold"].row_count == PT.table_snapshot(spark, sf001).count()
+    assert rows["gold"].columns == "window_start,symbol,open,high,low,close,total_volume"
 
 
 def test_history_of_an_unknown_symbol_is_empty(spark, sf001):
@@ -96,3 +97,16 @@ def test_versioned_table_keeps_columns_and_empty_symbols(spark, tmp_path):
     assert table.commit_batch(wide, "w", 1, partition_by=("symbol",)) is None
     rows = {(r.symbol, r.commit_version): r.trades for r in table.snapshot().collect()}
     assert rows == {("", 1): 5, (None, 1): 6, ("A", 1): 7, ("", 2): None, (None, 2): None, ("A", 2): None}
+
+
+def test_reads_of_one_symbol_skip_the_other_folders(spark, tmp_path):
+    table = VersionedTable.at(spark, str(tmp_path / "table"))
+    rows = spark.createDataFrame([("A", 1.0), ("B", 2.0), ("", 3.0), (None, 4.0)], "symbol string, close double")
+    table.bootstrap(rows.schema, ("symbol",))
+    for batch in range(2):
+        table.commit_batch(rows, "w", batch, partition_by=("symbol",))
+    one = table.snapshot(symbol=["A"])
+    plan = one._jdf.queryExecution().toString()
+    assert "PartitionFilters: [" in plan and "folder_symbol" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted(map(tuple, one.collect())) == [("A", 1.0, 1), ("A", 1.0, 2)]
+    assert [r.close for r in table.snapshot(symbol=["", "C"], after=1).collect()] == [3.0]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tickforge.operators import anomaly as A
 from tickforge.operators import forest as FO
 from tickforge.operators import versions as V
-from tickforge.operators.verdicts import commit_verdicts, first_alerts
+from tickforge.operators.verdicts import FOREVER, changed_trees, commit_verdicts, first_alerts
 from tickforge.plans import anomaly as PA
+from tickforge.streaming.alerts import start_alert_stream
 
 
 def _history(spark, sizes, symbol="BIG"):
@@ -65,3 +66,41 @@ def test_no_bars_give_no_verdicts(spark):
     rows, _ = _history(spark, [12])
     assert commit_verdicts(rows.limit(0)).count() == 0
     assert first_alerts(commit_verdicts(rows.limit(0))).count() == 0
+
+
+def test_only_trees_with_another_sample_are_regrown():
+    rng = np.random.default_rng(2)
+    keys = rng.integers(-2 ** 63, 2 ** 63 - 1, 20_000)
+    draws = pd.DataFrame({"key": keys, "since": np.arange(20_000), "until": FOREVER})
+    hashes = FO.tree_hashes(keys)
+    sample = lambda n: [set(row) for row in np.argsort(hashes[:, :n], axis=1)[:, :FO.SAMPLE_SIZE]]
+    before, now = 15_000, 15_020
+    largest = np.sort(hashes[:, :before + 1], axis=1)[:, FO.SAMPLE_SIZE - 1]
+    changed = changed_trees(draws, before, now, largest)
+    assert changed.tolist() == [a != b for a, b in zip(sample(before + 1), sample(now + 1))] and 0 < changed.sum() < 60
+
+
+def test_trees_do_not_depend_on_each_other():
+    rng = np.random.default_rng(3)
+    keys, X = rng.integers(0, 2 ** 62, 900), rng.normal(size=(900, 2))
+    every, k, _ = FO.forest_from_pool(keys, X, 11)
+    some, _, _ = FO.forest_from_pool(keys, X, 11, np.array([4, 70]))
+    assert (FO.path_lengths(every, X)[:, [4, 70]] == FO.path_lengths(some, X)).all() and k == FO.SAMPLE_SIZE
+
+
+def test_an_alert_batch_reads_only_the_symbols_of_its_commits(spark, tmp_path):
+    rows, commits = _history(spark, [30, 1, 1])
+    other = rows.where("commit_version = 1").withColumn("symbol", F.lit("QUIET"))
+    history = spark.createDataFrame([(v, v) for v in (2, 3)], "version long, committed_at long")
+    history.write.parquet(f"{tmp_path}/commits")
+    asked = []
+
+    def rows_as_of(version, after=None, symbol=None):
+        asked.append((version, after, symbol))
+        return V.listed_rows(rows.union(other), commits, version, after, symbol)
+    stream = spark.readStream.schema(history.schema).parquet(f"{tmp_path}/commits")
+    start_alert_stream(stream, rows_as_of, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint", {"availableNow": True}).awaitTermination()
+    assert asked == [(3, 1, None), (3, None, ["BIG"])]
+    alerts = {(r.symbol, r.commit_version) for r in spark.read.parquet(f"{tmp_path}/alerts").collect()}
+    assert alerts == {(r.symbol, r.version) for r in commit_verdicts(rows).collect() if r.anomaly_detected and r.version > 1}
+    assert alerts

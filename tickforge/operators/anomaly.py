@@ -11,7 +11,7 @@ from tickforge.session import materialize
 from tickforge.sources.files import table_exists
 
 ALERT_STATUS = "Unusual Volatility Detected"
-ALERT_TITLE = "\U0001F6A8 *MARKET ANOMALY ALERT*"
+ALERT_TITLE = "Unusual bar"
 
 
 class Scoring:

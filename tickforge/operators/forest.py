@@ -3,15 +3,15 @@
 Fitting
   Each symbol's trees are grown on samples of at most ``sample_size`` bars,
   drawn without replacement. All randomness comes from hashes of
-  ``(seed, symbol, tree, window_start)``, so the forest does not depend on
-  partitioning or row order. Each tree takes the ``sample_size`` bars with the
+  ``(seed, symbol, tree, window_start)`` and of the tree's own nodes, so a tree depends
+  on its sample only: not on partitioning, row order or the other trees. Each tree takes the ``sample_size`` bars with the
   smallest of its own hashes among all the symbol's bars. Bars that no tree
   can take are dropped before the shuffle, so the task that grows a symbol's
   trees receives a bounded number of bars however long its history is.
 
 Scoring
   Bars are cut into ``(symbol, bucket)`` groups of bounded size and
-  co-grouped with a copy of the symbol's node table; the traversal runs
+  co-grouped with one packed row that holds the symbol's forest; the traversal runs
   vectorised in NumPy. The score is ``2 ** (-mean path length / c(k))``.
 
 Flagging
@@ -78,15 +78,33 @@ def average_path(n):
     return out
 
 
-def grow_forest(tree: np.ndarray, X: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict:
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mix64(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: a well-spread 64-bit hash of each unsigned value."""
+    with np.errstate(over="ignore"):
+        z = x + _GOLDEN
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+
+def node_draws(seed: int, tree: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Two uniform numbers in [0, 1) for each node, from the symbol's seed, the tree and the node's number."""
+    own = mix64(np.uint64(seed & 0xFFFFFFFFFFFFFFFF) ^ mix64(tree.astype(np.uint64)))
+    numbers = mix64(own[:, None] ^ mix64(2 * node.astype(np.uint64)[:, None] + np.arange(2, dtype=np.uint64)))
+    return (numbers >> np.uint64(11)) * 2.0 ** -53
+
+
+def grow_forest(tree: np.ndarray, X: np.ndarray, seed: int, max_depth: int) -> dict:
     """Grow many isolation trees at once, one tree level per step.
 
     ``tree`` gives each sample's tree, ``X`` its features. Nodes are numbered
     heap-style per tree (children of ``i`` are ``2i+1`` and ``2i+2``). A node
     splits a random non-constant feature at a uniform cut between the node's
     minimum and maximum; it is a leaf at ``max_depth``, with one sample, or
-    when every feature is constant. Random draws follow the sorted order of
-    ``(tree, node)``, so equal input gives equal trees.
+    when every feature is constant.
     """
     n, n_features = X.shape
     node = np.zeros(n, dtype=np.int64)
@@ -111,7 +129,7 @@ def grow_forest(tree: np.ndarray, X: np.ndarray, rng: np.random.Generator, max_d
         usable = hi > lo
         n_usable = usable.sum(axis=1)
         split = (count > 1) & (n_usable > 0) & (depth < max_depth)
-        draws = rng.random((groups, 2))
+        draws = node_draws(seed, keys // space, keys % space)
         pick = np.minimum((draws[:, 0] * np.maximum(n_usable, 1)).astype(np.int64),
                           np.maximum(n_usable - 1, 0))
         rank = np.cumsum(usable, axis=1) - 1
@@ -137,21 +155,9 @@ def grow_forest(tree: np.ndarray, X: np.ndarray, rng: np.random.Generator, max_d
     return {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
 
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mix64(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser: a well-spread 64-bit hash of each unsigned value."""
-    with np.errstate(over="ignore"):
-        z = x + _GOLDEN
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return z ^ (z >> np.uint64(31))
-
-
-def tree_hashes(keys: np.ndarray, trees: int = TREES) -> np.ndarray:
-    """The sampling hash of every bar (column) in every tree (row)."""
-    salts = np.arange(1, trees + 1, dtype=np.uint64)[:, None] * _GOLDEN
+def tree_hashes(keys: np.ndarray, trees: int | np.ndarray = TREES) -> np.ndarray:
+    """The sampling hash of every bar (column) in every tree (row); ``trees`` is their number or a list of them."""
+    salts = (np.arange(trees) if isinstance(trees, int) else trees).astype(np.uint64)[:, None] * _GOLDEN + _GOLDEN
     return mix64(np.asarray(keys, dtype=np.int64).view(np.uint64)[None, :] ^ salts)
 
 
@@ -175,32 +181,25 @@ def possible_draws(keyed: DataFrame, trees: int = TREES, sample_size: int = SAMP
     return keyed.where(drawable("key", "n"))
 
 
-def forest_from_pool(keys: np.ndarray, starts: np.ndarray, X: np.ndarray, symbol_seed: int,
-                     trees: int = TREES, sample_size: int = SAMPLE_SIZE) -> tuple[dict, int]:
-    """Grow a symbol's forest from the bars its trees may sample.
+def forest_from_pool(keys: np.ndarray, X: np.ndarray, symbol_seed: int, trees: int | np.ndarray = TREES,
+                     sample_size: int = SAMPLE_SIZE) -> tuple[dict, int, np.ndarray]:
+    """Grow trees of a symbol from the bars that its trees may sample.
 
-    Tree ``t`` takes the ``sample_size`` pool bars with the smallest
-    ``mix64(key ^ (t + 1) * golden)``, a uniform sample without replacement.
-    Samples are ordered by bar start before growing, so the forest depends
-    only on the bars. Returns the nodes and the per-tree sample size.
+    Each tree takes the ``sample_size`` bars with the smallest of its own hashes, a uniform sample
+    without replacement. Returns the nodes, the sample size and the largest hash in each sample.
     """
+    trees = np.arange(trees) if isinstance(trees, int) else trees
     k = min(sample_size, len(keys))
-    picks = np.argpartition(tree_hashes(keys, trees), k - 1, axis=1)[:, :k]
-    tree_ids = np.repeat(np.arange(trees, dtype=np.int64), k)
-    idx = picks.reshape(-1)
-    order = np.lexsort((X[idx, 1], X[idx, 0], starts[idx], tree_ids))
-    tree_ids, idx = tree_ids[order], idx[order]
-    rng = np.random.default_rng(int(symbol_seed) & 0xFFFFFFFFFFFFFFFF)
-    nodes = grow_forest(tree_ids, X[idx], rng, int(math.ceil(math.log2(max(k, 2)))))
-    return nodes, k
+    hashes = tree_hashes(keys, trees)
+    picks = np.argpartition(hashes, k - 1, axis=1)[:, :k]
+    nodes = grow_forest(np.repeat(trees, k), X[picks.reshape(-1)], symbol_seed, int(math.ceil(math.log2(max(k, 2)))))
+    return nodes, k, np.take_along_axis(hashes, picks, axis=1).max(axis=1)
 
 
 def _fit_pool(pdf: pd.DataFrame, trees: int, sample_size: int) -> pd.DataFrame:
     """Grow one symbol's forest from its possible draws."""
-    starts = pdf["window_start"].astype("datetime64[us]").astype(np.int64).to_numpy()
-    X = pdf[list(FEATURES)].to_numpy(dtype=float)
-    nodes, k = forest_from_pool(pdf["key"].to_numpy(np.int64), starts, X, int(pdf["symbol_seed"].iloc[0]),
-                                trees, sample_size)
+    nodes, k, _ = forest_from_pool(pdf["key"].to_numpy(np.int64), pdf[list(FEATURES)].to_numpy(dtype=float),
+                                   int(pdf["symbol_seed"].iloc[0]), trees, sample_size)
     out = pd.DataFrame(nodes)
     out.insert(0, "symbol", pdf["symbol"].iloc[0])
     out["sample_size"] = np.int32(k)
@@ -232,60 +231,64 @@ def fit_forest(features: DataFrame, trees: int = TREES, sample_size: int = SAMPL
 SCORE_CHUNK_ROWS = 8192  # rows traversed together (rows x trees node indexes in memory)
 
 
-def mean_path_lengths(nodes: pd.DataFrame | dict, X: np.ndarray) -> np.ndarray:
-    """Mean isolation path length of each row of ``X`` over all trees of ``nodes``.
+PATH_UNIT = 2 ** 20      # path lengths are whole multiples of 1 / PATH_UNIT, so that their sums are exact
+
+
+def path_lengths(nodes: dict, X: np.ndarray) -> np.ndarray:
+    """Isolation path length of each row of ``X`` in each tree of ``nodes`` (ascending), in units of 1 / PATH_UNIT.
 
-    All trees are walked together, one level per step, on a rows x trees
-    array of node indexes.
+    All trees are walked together, one level per step, on a rows x trees array of node indexes.
     """
-    nd = {k: np.asarray(v) for k, v in (nodes.items() if isinstance(nodes, dict) else nodes.items())}
-    tree, node = nd["tree"].astype(np.int64), nd["node"].astype(np.int64)
-    n_trees, width = int(tree.max()) + 1, int(node.max()) + 1
-    feature = np.full((n_trees, width), -1, dtype=np.int64)
-    cut = np.zeros((n_trees, width))
-    left = np.zeros((n_trees, width), dtype=np.int64)
-    right = np.zeros((n_trees, width), dtype=np.int64)
-    leaf_path = np.zeros((n_trees, width))
-    feature[tree, node] = nd["feature"]
-    cut[tree, node] = nd["threshold"]
-    left[tree, node] = nd["left"]
-    right[tree, node] = nd["right"]
-    leaf_path[tree, node] = nd["depth"] + average_path(nd["size"])
-    levels = int(nd["depth"].max()) + 1
-    # Flat indexes: entry (tree, node) sits at tree * width + node.
-    feature, cut, leaf_path = feature.ravel(), cut.ravel(), leaf_path.ravel()
-    base = (np.arange(n_trees) * width)[None, :]
-    left = (left + base.T).ravel()
-    right = (right + base.T).ravel()
-    out = np.empty(len(X))
+    trees, tree = np.unique(nodes["tree"], return_inverse=True)
+    node = nodes["node"].astype(np.int64)
+    width = int(node.max()) + 1
+    at_node = tree * width + node
+    feature = np.full(len(trees) * width, -1, dtype=np.int64)
+    cut, left = np.zeros(len(feature)), np.zeros(len(feature), dtype=np.int64)
+    leaf_path = np.zeros(len(feature), dtype=np.int64)
+    feature[at_node], cut[at_node] = nodes["feature"], nodes["threshold"]
+    left[at_node] = nodes["left"] + tree * width      # the right child follows the left one
+    leaf_path[at_node] = np.rint((nodes["depth"] + average_path(nodes["size"])) * PATH_UNIT)
+    out = np.empty((len(X), len(trees)), dtype=np.int64)
     for lo in range(0, len(X), SCORE_CHUNK_ROWS):
         x = X[lo:lo + SCORE_CHUNK_ROWS]
-        at = np.repeat(base, len(x), axis=0)
-        for _ in range(levels):
+        at = np.repeat(np.arange(len(trees))[None, :] * width, len(x), axis=0)
+        for _ in range(int(nodes["depth"].max()) + 1):
             f = feature[at]
             inner = f >= 0
             if not inner.any():
                 break
-            value = x[:, :1] if x.shape[1] == 1 else np.where(f == 1, x[:, 1:2], x[:, :1])
-            if x.shape[1] > 2:
-                value = np.take_along_axis(x, np.maximum(f, 0), axis=1)
-            step = np.where(value < cut[at], left[at], right[at])
-            at = np.where(inner, step, at)
-        out[lo:lo + len(x)] = leaf_path[at].sum(axis=1) / n_trees
+            value = np.take_along_axis(x, np.maximum(f, 0), axis=1)
+            at = np.where(inner, left[at] + (value >= cut[at]), at)
+        out[lo:lo + len(x)] = leaf_path[at]
     return out
 
 
-def isolation_scores(nodes: pd.DataFrame | dict, X: np.ndarray, sample_size: int) -> np.ndarray:
+def isolation_scores(nodes: dict, X: np.ndarray, sample_size: int) -> np.ndarray:
     """Scores ``2 ** (-mean path length / c(sample_size))``."""
-    return np.power(2.0, -mean_path_lengths(nodes, X) / average_path([sample_size])[0])
+    lengths = path_lengths(nodes, X)
+    return np.power(2.0, -lengths.sum(axis=1) / (PATH_UNIT * lengths.shape[1]) / average_path([sample_size])[0])
+
+
+PACKED = np.dtype([("tree", "<i4"), ("node", "<i4"), ("feature", "<i4"), ("threshold", "<f8"), ("left", "<i4"),
+                   ("size", "<i4"), ("depth", "<i4")])
+
+
+def _packed_forest(nodes: pd.DataFrame) -> pd.DataFrame:
+    """One row with all nodes of a symbol's forest."""
+    rows = np.empty(len(nodes), dtype=PACKED)
+    for name in PACKED.names:
+        rows[name] = nodes[name]
+    return pd.DataFrame({"symbol": [nodes["symbol"].iloc[0]], "forest": [rows.tobytes()], "sample_size": [nodes["sample_size"].iloc[0]]})
 
 
-def _score_group(bars: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-    if bars.empty or nodes.empty:
+def _score_group(bars: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
+    if bars.empty or forest.empty:
         return pd.DataFrame({"symbol": pd.Series(dtype=object), "window_start": pd.Series(dtype="datetime64[us]"),
                              "score": pd.Series(dtype=float)})
-    X = bars[list(FEATURES)].to_numpy(dtype=float)
-    score = isolation_scores(nodes, X, int(nodes["sample_size"].iloc[0]))
+    nodes = np.frombuffer(forest["forest"].iloc[0], dtype=PACKED)
+    score = isolation_scores({name: nodes[name] for name in PACKED.names}, bars[list(FEATURES)].to_numpy(dtype=float),
+                             int(forest["sample_size"].iloc[0]))
     return pd.DataFrame({"symbol": bars["symbol"].to_numpy(), "window_start": bars["window_start"].to_numpy(),
                          "score": score})
 
@@ -298,7 +301,8 @@ def score_bars(features: DataFrame, forest: DataFrame, bucket_rows: int = SCORE_
     bars = (features.join(counts, "symbol")
             .withColumn("bucket", F.pmod(F.xxhash64("window_start"), F.col("buckets")).cast("int"))
             .select("symbol", "bucket", "window_start", *FEATURES))
-    copies = forest.join(counts.select("symbol", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1))
+    packed = forest.groupBy("symbol").applyInPandas(_packed_forest, "symbol string, forest binary, sample_size int")
+    copies = packed.join(counts.select("symbol", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1))
                                        .alias("bucket")), "symbol")
     return (spread(bars, "symbol", "bucket").groupBy("symbol", "bucket")
             .cogroup(spread(copies, "symbol", "bucket").groupBy("symbol", "bucket"))

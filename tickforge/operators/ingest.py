@@ -10,7 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tickforge.functions.json import is_object, member, parse, typed_value
+from tickforge.functions.json import LONG_NUMBERS, cut_data, is_object, member, parse, typed_value
 from tickforge.functions.scalars import event_time, to_number
 
 # Event type of trade payloads; matched exactly, case-sensitive.
@@ -70,10 +70,12 @@ def triage(feed: DataFrame) -> DataFrame:
 
 
 def keep_trades(feed: DataFrame) -> DataFrame:
-    """Published Bronze records: trade payloads as JSON text, copies included."""
+    """Published Bronze records: trade payloads as JSON text with their exact values, copies included."""
     kept = rows_where(classify_messages(feed), F.col("outcome") == TRADE)
-    # Cut from the text, since parsed numbers of many digits would be rounded.
-    payload = F.coalesce(F.get_json_object("value", "$.data"), F.col("value"))
+    # Spark writes numbers anew when it reads an object as text, so messages with numbers that a
+    # double cannot hold are cut instead. Where a key is repeated, the last value counts.
+    exact = F.when(F.col("value").rlike(LONG_NUMBERS), F.col("value"))
+    payload = F.coalesce(F.arrow_udf(cut_data, "string")(exact), F.from_json("value", "data string")["data"], F.col("value"))
     return kept.select("broker_partition", "broker_offset", payload.alias("payload"))
 
 

@@ -4,34 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tickforge.operators.asof import asof_join
 from tickforge.operators.market import READY_BARS
 from tickforge.operators.verdicts import bar_lives, moments
 
 CURRENT, WRONG_PRICE, STALE, AHEAD = "current", "wrong_price", "stale", "ahead"
 
 
-def _versions_by_minute(commits: DataFrame, polls: DataFrame) -> DataFrame:
-    """The newest version from ``since`` to ``until``, one row for every minute that this time touches.
-
-    The window holds the commit list only, one row per commit.
-    """
-    timeline = Window.orderBy("since")
-    spans = commits.groupBy(F.col("committed_at").alias("since")).agg(F.max("version").alias("version")).select(
-        "since", F.lead("since").over(timeline).alias("until"),
-        F.max("version").over(timeline.rowsBetween(Window.unboundedPreceding, 0)).alias("version"))
-    end = F.coalesce("until", F.greatest("since", polls.select(F.max("observed_at")).scalar()))
-    minutes = F.sequence(F.date_trunc("minute", "since"), F.date_trunc("minute", end), F.expr("INTERVAL 1 MINUTE"))
-    return spans.withColumn("minute", F.explode(minutes))
-
-
-def _newest_by_version(rows: DataFrame, commits: DataFrame) -> DataFrame:
-    """Newest bar of every symbol with enough bars, for each version from its commit to the next change."""
-    changes = Window.partitionBy("symbol").orderBy("since")
-    last = F.coalesce(F.lead("since").over(changes) - 1, commits.select(F.max("version")).scalar())
-    return (moments(bar_lives(rows)).withColumn("version", F.sequence("since", last))
-            .where(F.col("n") >= READY_BARS)
-            .select("symbol", F.explode("version").alias("version"),
-                    F.col("newest.window_start").alias("gold_window_start"), F.col("newest.price").alias("gold_close")))
+VERSIONS_PER_CHUNK = 1_000
 
 
 def audit_polls(polls: DataFrame, rows: DataFrame, commits: DataFrame) -> DataFrame:
@@ -40,15 +20,18 @@ def audit_polls(polls: DataFrame, rows: DataFrame, commits: DataFrame) -> DataFr
     ``rows`` are the committed bar rows with their ``commit_version``. A poll is ``current``, shows a
     ``wrong_price`` for the right minute, is ``stale``, or ``ahead`` of Gold.
     """
-    once = polls.dropDuplicates(["poll_id"]).withColumn("minute", F.date_trunc("minute", "observed_at"))
-    versions = _versions_by_minute(commits, polls)
-    seen = (F.col("observed_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("observed_at") < F.col("until")))
-    dated = once.alias("p").join(versions.alias("v"), (F.col("p.minute") == F.col("v.minute")) & seen, "left")
-    polled = dated.select("poll_id", "symbol", "observed_at", "version", "window_start", "close")
+    once = polls.dropDuplicates(["poll_id"]).select("poll_id", "symbol", "observed_at", "window_start", "close")
+    # The newest version at each commit; the window holds the commit list only.
+    timeline = Window.orderBy("committed_at").rowsBetween(Window.unboundedPreceding, 0)
+    versions = commits.groupBy("committed_at").agg(F.max("version").alias("version")) \
+        .select("committed_at", F.max("version").over(timeline).alias("version"))
+    dated = asof_join(once, versions, [], "observed_at", "committed_at", lambda at: F.date_trunc("hour", at))
+    newest = moments(bar_lives(rows)).where(F.col("n") >= READY_BARS).select(
+        "symbol", "since", F.col("newest.window_start").alias("gold_window_start"), F.col("newest.price").alias("gold_close"))
+    seen = asof_join(dated, newest, ["symbol"], "version", "since", lambda version: F.floor(version / VERSIONS_PER_CHUNK))
     same_minute = F.col("window_start").eqNullSafe(F.col("gold_window_start"))
     behind = F.col("window_start").isNull() | (F.col("window_start") < F.col("gold_window_start"))
     outcome = (F.when(same_minute & F.col("close").eqNullSafe(F.col("gold_close")), CURRENT)
                .when(same_minute, WRONG_PRICE).when(behind, STALE).otherwise(AHEAD))
-    return (polled.join(_newest_by_version(rows, commits), ["symbol", "version"], "left")
-            .select("poll_id", "symbol", "observed_at", "version", "window_start", "close",
-                    "gold_window_start", "gold_close", outcome.alias("outcome")))
+    return seen.select("poll_id", "symbol", "observed_at", "version", "window_start", "close",
+                       "gold_window_start", "gold_close", outcome.alias("outcome"))

@@ -7,12 +7,14 @@ same bar was appended at several versions, the newest listed one counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 
 def listed_rows(bars: DataFrame, commits: DataFrame, as_of: int | None = None,
-                after: int | None = None) -> DataFrame:
-    """Rows whose commit_version is listed, optionally within ``(after, as_of]``.
+                after: int | None = None, symbol: Iterable[str] | None = None) -> DataFrame:
+    """Rows whose commit_version is listed, optionally within ``(after, as_of]`` or of some symbols.
 
     The version bounds are plain filters on the scan (partition pruning when
     the table is partitioned by version); the commit list is a semi join.
@@ -21,6 +23,8 @@ def listed_rows(bars: DataFrame, commits: DataFrame, as_of: int | None = None,
         bars = bars.where(F.col("commit_version") <= F.lit(as_of))
     if after is not None:
         bars = bars.where(F.col("commit_version") > F.lit(after))
+    if symbol is not None:
+        bars = bars.where(F.col("symbol").isin(list(symbol)))
     listed = commits.select(F.col("version").alias("commit_version"))
     return bars.join(listed, "commit_version", "left_semi")
 

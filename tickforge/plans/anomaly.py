@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -137,7 +138,7 @@ def alert_stream_per_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     history = stream_table(spark, data_dir, "bar_commits.parquet", commits.schema)
     work = new_work_path(spark, "commit-alerts")
     alerts = f"{work}/alerts"
-    start_alert_stream(history, lambda version: V.listed_rows(bars, commits, version), alerts,
+    start_alert_stream(history, partial(V.listed_rows, bars, commits), alerts,
                        f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
     return spark.read.schema(ALERT_SCHEMA).parquet(alerts) if table_exists(spark, alerts) \
         else spark.createDataFrame([], ALERT_SCHEMA)

@@ -12,9 +12,6 @@ from tickforge.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from tickforge.sources.files import table_exists
 from tickforge.sources.versioned import VersionedTable
 
-HIDDEN = {"commit_version", "attempt", "folder_symbol"}
-
-
 def _describe(spark: SparkSession, name: str, rows_path: str, commits_path: str,
               schema, partition_by: tuple[str, ...]) -> tuple:
     if not table_exists(spark, rows_path):
@@ -25,14 +22,12 @@ def _describe(spark: SparkSession, name: str, rows_path: str, commits_path: str,
         commits = spark.read.parquet(commits_path)
         latest = commits.orderBy(F.col("version").desc()).limit(1).collect()
         version = int(latest[0]["version"]) if latest else 0
-        columns = latest[0]["columns"] if latest else ",".join(c for c in rows.columns if c not in HIDDEN)
         if "commit_version" in rows.columns:
             listed = commits.select(F.col("version").alias("commit_version"))
             rows = rows.join(listed, "commit_version", "left_semi")
     else:
         version = 0
-        columns = ",".join(c for c in rows.columns if c not in HIDDEN)
-    return (name, version, rows.count(), ",".join(partition_by), columns)
+    return (name, version, rows.count(), ",".join(partition_by), ",".join(schema.fieldNames()))
 
 
 def ensure_tables(spark: SparkSession, silver_rows: str, silver_commits: str,
@@ -40,7 +35,7 @@ def ensure_tables(spark: SparkSession, silver_rows: str, silver_commits: str,
     """Create Silver (unpartitioned) and Gold (partitioned by symbol) when absent.
 
     Returns one row per table: its latest version, row count, partitioning and
-    column list.
+    declared columns (later commits may have added others).
     """
     rows = [
         _describe(spark, "silver", silver_rows, silver_commits, SILVER_SCHEMA, ()),
