@@ -36,6 +36,7 @@ REPEAT_BYTES = 400
 PACK_ROWS = 20_000
 # Cores with more occurrences are not compared in one task.
 CROWDED = 10_000
+COMMON = 1_000
 
 
 def _sizes(length: int) -> tuple[int, int]:
@@ -209,8 +210,11 @@ def repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     texts = docs.where(F.octet_length("text") >= length).select(F.xxhash64("text").alias("text_key"), "text")
     found = stored(texts.select("text_key", F.explode(anchor_keys(F.col("text"), length)).alias("anchor"))
                    .select("text_key", "anchor.*"), "anchors")
-    again = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    places = found.join(again, "key").groupBy("text_key").agg(F.collect_set("at").alias("places"))
+    again = stored(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-anchors")
+    # Each common key has more than a thousandth of all anchors, so there are under COMMON of them.
+    common = F.broadcast(again.where(F.col("n") > found.count() / COMMON).select("key"))
+    rest = found.join(common, "key", "left_anti").join(again.select("key"), "key", "left_semi")
+    places = found.join(common, "key", "left_semi").union(rest).groupBy("text_key").agg(F.collect_set("at").alias("places"))
     around = stored(texts.join(places, "text_key")
                     .select("text_key", F.explode(cores(F.col("text"), F.col("places"), length)).alias("core"))
                     .select("text_key", "core.*"), "cores")
@@ -219,12 +223,12 @@ def repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     distinct = lambda rows: rows.groupBy("core", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.first("left").alias("left"), F.first("right").alias("right"))
     some = not crowded.isEmpty()
-    few = around.join(F.broadcast(crowded), "core", "left_anti") if some else around
+    few = around.join(crowded, "core", "left_anti") if some else around
     packs = max(16, around.count() // PACK_ROWS)
     grown = distinct(few).withColumn("pack", F.pmod("core", F.lit(packs))).groupBy("pack") \
         .applyInPandas(_extended(block - 1), "whole long, back int, ahead int")
     if some:
-        grown = grown.union(_counted(distinct(around.join(F.broadcast(crowded), "core", "left_semi")), block - 1))
+        grown = grown.union(_counted(distinct(around.join(crowded, "core", "left_semi")), block - 1))
     return around.select("text_key", "start", "whole").join(grown, "whole") \
         .select("text_key", F.col("whole").alias("repeat"), (F.col("start") - F.col("back")).alias("start"),
                 (F.col("start") + (length - block + 1) + F.col("ahead")).alias("end"))
