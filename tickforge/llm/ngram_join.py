@@ -1,12 +1,14 @@
 """Join of documents whose 5-word shingles have a Jaccard similarity of 0.8 or more.
 
 1. Every text gets a MinHash signature. Texts with equal shingle sets are one node from here on.
-2. Bands of the signature propose candidates: nodes that share a band are put in one
-   neighbourhood. Two texts at similarity 0.8 share none of the 24 bands once in 300,000 times.
-3. Inside a neighbourhood, signatures are compared step by step. After each step the posterior
+2. Bands of the signature propose candidates. Two texts at similarity 0.8 share none of the 24
+   bands once in 300,000 times.
+3. Signatures of nodes that share a band are compared step by step. After each step the posterior
    of the similarity (uniform prior, binomial matches) is looked up, and pairs that reach the
-   threshold with a chance below ``TOLERANCE`` are dropped. The rest are verified exactly on
-   their shingle sets.
+   threshold with a chance below ``TOLERANCE`` are dropped. Nodes that the remaining pairs connect
+   form a neighbourhood, so texts that merely share a footer do not meet again.
+4. Inside a neighbourhood, pairs that pass the same comparison are verified exactly on their
+   shingle sets.
 
 Neighbourhoods are compared in blocks of bounded size, and a block pair returns link counts and
 a spanning forest only, never all its pairs.
@@ -33,6 +35,7 @@ BANDS, BAND_ROWS = 24, 4
 HASHES = BANDS * BAND_ROWS
 STEP = 16
 BLOCK = 256
+BAND_BLOCK = 1024  # nodes with a common band that are compared in one group, at most twice as many
 VOCABULARY_COLUMNS = 8192
 
 _multipliers, _offsets = np.random.default_rng(11).integers(1, 2**31, (2, HASHES), dtype=np.uint32)
@@ -112,6 +115,39 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
     return found
 
 
+def likely(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Indexes of the signatures in ``others`` that may reach the threshold with ``one``."""
+    at, matches = np.arange(len(others)), 0
+    for n, least in least_matches().items():
+        matches = matches + (others[at, n - STEP:n] == one[n - STEP:n]).sum(axis=1)
+        at, matches = at[matches >= least], matches[matches >= least]
+    return at
+
+
+def likely_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect the nodes of each band as all its likely pairs would, one per node at most.
+
+    Every node is first compared with the nodes that lead a group so far. A crowd of near copies thus
+    costs one comparison per node; only nodes outside the largest group are compared with all others.
+    """
+    out = []
+    for _, part in rows.groupby(["band", "low", "high"], sort=False):
+        part = part.drop_duplicates("node").sort_values("node")
+        nodes, values = part["node"].to_numpy(), np.frombuffer(b"".join(part["signature"]), dtype=np.uint32).reshape(len(part), HASHES)
+        group, left = np.arange(len(part)), np.arange(len(part))
+        while len(left):
+            leader, left = left[0], left[1:]
+            found = likely(values[leader], values[left])
+            group[left[found]] = leader
+            left = np.delete(left, found)
+        largest = np.bincount(group).argmax()
+        for i in np.flatnonzero(group != largest):
+            for joined in np.setdiff1d(group[likely(values[i], values)], group[i]):
+                group[group == joined] = group[i]
+        out.append(pd.DataFrame({"node": nodes, "other": nodes[group]})[nodes != nodes[group]])
+    return pd.concat(out) if out else pd.DataFrame({"node": [], "other": []})
+
+
 def similar(left: np.ndarray, right: np.ndarray, left_sets: list[np.ndarray], right_sets: list[np.ndarray],
             threshold: float = THRESHOLD) -> np.ndarray:
     """Which pairs reach ``threshold``: pruned on the signatures, then verified on the sets."""
@@ -182,6 +218,18 @@ def link_blocks(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"node": [], "other": [], "links": []})
 
 
+def _in_blocks(rows: DataFrame, group: str, packs: int) -> DataFrame:
+    """Deal the nodes of each ``group`` to its ``blocks`` and give every pair of blocks, ``low`` and ``high``, a ``pack``.
+
+    Small groups are handed to Python many at a time; a large one, block pair by block pair.
+    """
+    return rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")) \
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with")) \
+        .withColumn("pack", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64(group), F.lit(packs)))
+                    .otherwise(F.xxhash64(group, "low", "high")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, class_node, n_links``, one row per document.
 
@@ -200,9 +248,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = stored(nodes, "nodes")
 
     bands = nodes.select("node", F.explode(F.arrow_udf(band_keys, "array<long>")(F.col("signature"))).alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")) \
-        .where("least <> most").select("band", "least")
-    near = components(bands.join(buckets, "band").select(F.col("node").alias("a"), F.col("least").alias("b")))
+    buckets = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least"), F.max("node").alias("most"),
+                                        F.bit_xor(F.xxhash64("node")).alias("mixed")).where("least <> most")
+    # Near copies share many bands; bands with the same nodes are compared once.
+    buckets = buckets.groupBy("n", "least", "most", "mixed").agg(F.min("band").alias("band")) \
+        .select("band", F.ceil(F.col("n") / BAND_BLOCK).cast("int").alias("blocks"))
+    shared = _in_blocks(bands.join(buckets, "band").join(nodes.select("node", "signature"), "node"), "band", max(16, nodes.count() // 4096))
+    near = components(shared.select("pack", "band", "low", "high", "node", "signature").groupBy("pack")
+                      .applyInPandas(likely_links, "node long, other long").select(F.col("node").alias("a"), F.col("other").alias("b")))
     blocks = near.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     near = stored(near.join(blocks, "component").join(nodes, "node")
                   .select("node", "texts", "signature", "blocks", F.col("component").alias("neighbourhood"),
@@ -213,14 +266,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(
         sought, F.xxhash64("text").eqNullSafe(F.col("of_text")) & F.col("doc_id").eqNullSafe(F.col("of_doc")))
     texts = texts.groupBy("node").agg(F.first("text").alias("text"))
-    members = near.join(texts.select("node", sets(F.col("text")).alias("shingles")), "node") \
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")) \
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with"))
-    # Small neighbourhoods are handed to Python many at a time; a large one, block pair by block pair.
-    packs = max(16, near.count() // BLOCK)
-    members = members.withColumn("pack", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("neighbourhood"), F.lit(packs)))
-                                 .otherwise(F.xxhash64("neighbourhood", "low", "high")))
+    members = _in_blocks(near.join(texts.select("node", sets(F.col("text")).alias("shingles")), "node"), "neighbourhood",
+                         max(16, near.count() // BLOCK))
     links = stored(members.select("pack", "neighbourhood", "low", "high", "block", "node", "texts", "signature", "shingles")
                    .groupBy("pack").applyInPandas(link_blocks, "node long, other long, links long"), "verified")
 
