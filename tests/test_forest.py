@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from conftest import assert_matches_sql
 from tickforge.functions.scalars import money
 from tickforge.operators import anomaly as A
+from tickforge.operators import forest as FO
+from tickforge.operators import versions as V
+from tickforge.operators.forest import bracket_by_counting
 from tickforge.plans import anomaly as PA
+from tickforge.plans.common import bars_and_commits
+from tickforge.plans.tables import middle_version
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -64,6 +69,21 @@ def test_exact_threshold_equals_spark_percentile(spark, sf001):
     assert exact.count() == want.count() and off.count() == 0
 
 
+def test_brackets_found_by_counting_hold_their_ranks(spark):
+    rng = np.random.default_rng(4)
+    scores = {"MANY": rng.normal(size=3_000), "TIES": np.r_[np.full(2_000, 0.5), rng.uniform(size=300)], "FEW": np.arange(4.0)}
+    rows = spark.createDataFrame([(s, float(v)) for s, values in scores.items() for v in values], "symbol string, score double")
+    for share in (0.0, 0.5, 0.95, 1.0):
+        ranks = {s: int(share * (len(v) - 2)) for s, v in scores.items()}
+        asked = spark.createDataFrame([(s, r, r + 1) for s, r in ranks.items()], "symbol string, r_lo long, r_hi long")
+        found = {r.symbol: (r.lo, r.hi) for r in bracket_by_counting(rows, asked, most=6).collect()}
+        assert found.keys() == scores.keys()
+        for s, (lo, hi) in found.items():
+            values = np.sort(scores[s])
+            assert lo <= values[ranks[s]] and values[ranks[s] + 1] <= hi
+            assert len(np.unique(values[(values >= lo) & (values <= hi)])) <= 6
+
+
 def test_flag_count_follows_the_percentile_rule(spark, sf001):
     flags = PA.anomaly_flags(spark, sf001)
     per = flags.groupBy("symbol").agg(F.count("*").alias("n"), F.sum(F.col("flagged").cast("int")).alias("k"),
@@ -123,8 +143,37 @@ def test_features_match_sql(spark, request, folder):
 
 
 def test_saved_forest_scores_new_bars(spark, sf001):
-    out = PA.score_with_saved_forest(spark, sf001)
-    assert out.count() > 0 and set(out.columns) == {"symbol", "window_start", "score", "flagged"}
+    got = {(r.symbol, r.window_start): (r.score, r.flagged) for r in PA.score_with_saved_forest(spark, sf001).collect()}
+    bars, commits = bars_and_commits(spark, sf001)
+    version = middle_version(commits)
+    scoring = A.Scoring(V.committed_bars(bars, commits, version))
+    limits = {r.symbol: r.threshold for r in scoring.thresholds().collect()}
+    newer = V.committed_bars(bars, commits).where(F.col("commit_version") > version)
+    want = {(r.symbol, r.window_start): (r.score, r.score > limits[r.symbol])
+            for r in FO.score_bars(FO.bar_features(newer), scoring.forest).collect()}
+    assert got == want and got
+
+
+def test_status_queries_show_the_newest_bars(spark, sf001):
+    bars, commits = bars_and_commits(spark, sf001)
+    for version, records in ((None, PA.market_status(spark, sf001)), (middle_version(commits), PA.status_as_of_version(spark, sf001))):
+        held = {}
+        for r in V.committed_bars(bars, commits, version).collect():
+            held.setdefault(r.symbol, []).append(r)
+        found = {r.symbol: r for r in records.collect()}
+        assert {s for s in held if s and s == s.upper()} <= found.keys()
+        for symbol, r in found.items():
+            own = sorted(held.get(symbol, []), key=lambda b: b.window_start)
+            assert r.bar_count == len(own) and r.status == ("ready" if len(own) > 1 else "waiting")
+            shown = [own[-1][c] for c in ("window_start", "open", "high", "low", "close", "total_volume")] if len(own) > 1 else [None] * 6
+            assert repr([r[c] for c in ("window_start", "open", "high", "low", "close", "volume")]) == repr(shown)
+
+
+def test_alert_events_are_the_flagged_newest_bars(spark, sf001, tmp_path):
+    flags = {(r.symbol, r.window_start) for r in PA.anomaly_flags(spark, sf001).where("flagged").collect()}
+    newest = {(r.symbol, r.window_start) for r in PA.latest_verdicts(spark, sf001).collect()}
+    alerts = PA.anomaly_alert_events(spark, sf001, f"{tmp_path}/alerts")
+    assert {(r.symbol, r.window_start) for r in alerts.collect()} == flags & newest
 
 
 def test_watchlist_symbols_are_trimmed_upper_cased_and_distinct(spark, sf001, tmp_path):

@@ -19,7 +19,8 @@ Flagging
   percentile (linear interpolation). The exact percentile is found without
   collecting a symbol's scores: an approximate percentile brackets the two
   ranks needed, the bracket is verified by counting, and only the few
-  distinct scores inside it are ranked.
+  distinct scores inside it are ranked. Where the estimate fails, the bracket
+  is found in rounds of counting.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-
+from tickforge.session import materialize
 
 FEATURES = ("close", "total_volume")
 TREES = 100
@@ -309,6 +310,39 @@ def score_bars(features: DataFrame, forest: DataFrame, bucket_rows: int = SCORE_
             .applyInPandas(_score_group, SCORE_SCHEMA))
 
 
+CELLS = [i / 64 for i in range(1, 64)]
+RANKED_SCORES = 10_000   # distinct scores of a symbol that are ranked at most after rounds of counting
+
+
+def bracket_by_counting(scores: DataFrame, ranks: DataFrame, most: int = RANKED_SCORES) -> DataFrame:
+    """``symbol, lo, hi``: scores between which the ranks ``r_lo`` to ``r_hi`` (from 0) of each symbol in
+    ``ranks`` lie, with at most ``most`` distinct scores from one to the other.
+
+    Each round cuts a symbol's bracket into 64 cells of about equal counts, counts them, and goes on
+    with the cells that hold the ranks.
+    """
+    found = None
+    left = ranks.select("symbol", "r_lo", "r_hi", F.lit(float("-inf")).alias("lo"), F.lit(float("inf")).alias("hi"),
+                        F.lit(0).cast("bigint").alias("below"))
+    while True:
+        inside = (F.col("score") >= F.col("lo")) & (F.col("score") <= F.col("hi"))
+        cuts = scores.join(left, "symbol").where(inside).groupBy("symbol").agg(
+            F.percentile_approx("score", CELLS).alias("cuts"), F.count_distinct("score").alias("distinct"))
+        left = materialize(left.join(cuts, "symbol"))
+        ready = left.where(F.col("distinct") <= most).select("symbol", "lo", "hi")
+        found = ready if found is None else found.union(ready)
+        left = left.where(F.col("distinct") > most)
+        if left.isEmpty():
+            return found
+        cell = F.size(F.filter("cuts", lambda cut: cut <= F.col("score")))
+        counted = scores.join(left, "symbol").where(inside).groupBy("symbol", "r_lo", "r_hi", "below", cell.alias("cell")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("score").alias("lo"), F.max("score").alias("hi"))
+        upto = F.col("below") + F.sum("n").over(Window.partitionBy("symbol").orderBy("cell"))  # 64 cells
+        left = (counted.withColumn("upto", upto).where((F.col("upto") > F.col("r_lo")) & (F.col("upto") - F.col("n") <= F.col("r_hi")))
+                .groupBy("symbol", "r_lo", "r_hi").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+                                                       F.min(F.col("upto") - F.col("n")).alias("below")))
+
+
 def exact_thresholds(scores: DataFrame, contamination: float = CONTAMINATION,
                      accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Per symbol, the exact ``1 - contamination`` percentile of its scores (linear interpolation)."""
@@ -325,12 +359,11 @@ def exact_thresholds(scores: DataFrame, contamination: float = CONTAMINATION,
              .agg(F.sum((F.col("score") < F.col("lo")).cast("long")).alias("below"),
                   F.sum((F.col("score") <= F.col("hi")).cast("long")).alias("upto"),
                   F.first("r_lo").alias("r_lo"), F.first("r_hi").alias("r_hi")))
-    wide = check.where((F.col("below") > F.col("r_lo")) | (F.col("upto") <= F.col("r_hi"))).select("symbol")
-    if wide.limit(1).count() > 0:
-        stats = (stats.join(wide.withColumn("_wide", F.lit(True)), "symbol", "left")
-                 .withColumn("lo", F.when(F.col("_wide"), F.lit(float("-inf"))).otherwise(F.col("lo")))
-                 .withColumn("hi", F.when(F.col("_wide"), F.lit(float("inf"))).otherwise(F.col("hi")))
-                 .drop("_wide"))
+    missed = check.where((F.col("below") > F.col("r_lo")) | (F.col("upto") <= F.col("r_hi")))
+    if not missed.isEmpty():
+        counted = bracket_by_counting(scores, missed).select("symbol", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
+        stats = (stats.join(counted, "symbol", "left").withColumn("lo", F.coalesce("_lo", "lo"))
+                 .withColumn("hi", F.coalesce("_hi", "hi")).drop("_lo", "_hi"))
         joined = scores.join(stats, "symbol")
     below = joined.groupBy("symbol").agg(F.sum((F.col("score") < F.col("lo")).cast("long")).alias("below"))
     inside = (joined.where((F.col("score") >= F.col("lo")) & (F.col("score") <= F.col("hi")))
