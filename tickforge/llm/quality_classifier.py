@@ -115,6 +115,22 @@ def fit_non_negative(good: np.ndarray, unlabelled: np.ndarray, prior: float, ste
     return QualityModel(borders, weights[:-1].reshape(len(MEASURES), width), float(weights[-1]))
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among ``unlabelled``, estimated without labelled poor ones.
+
+    Above any score, unlabelled texts hold at least that share of what good texts hold. The least
+    such ratio is taken over scores that half of the good texts or more exceed. A first model, fitted
+    on every other row, gives the scores of the rest.
+    """
+    if min(len(good), len(unlabelled)) < 2:
+        return 0.5
+    model = fit_non_negative(good[::2], unlabelled[::2], 0.5, steps=300)
+    known, other = np.sort(model.scores(good[1::2])), np.sort(model.scores(unlabelled[1::2]))
+    borders = np.quantile(known, np.linspace(0, 0.5, 26))
+    above = lambda scores: 1 - np.searchsorted(scores, borders, side="left") / len(scores)
+    return float(np.clip((above(other) / above(known)).min(), 0.01, 0.99))
+
+
 def _sampled(rows: int, total: int, salt: str) -> Column:
     """Whether a hash of ``doc_id`` puts a row among about ``rows`` of ``total``."""
     share = min(1.0, rows / max(total, 1))
@@ -126,8 +142,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     """Fit on two samples of ``docs``, both chosen by a hash of ``doc_id``.
 
     About ``sample_rows`` of all documents are the unlabelled text. The labelled documents, all of
-    them or about ``labelled_rows``, give the trusted positives and the class prior, so a few labels
-    in a large corpus all count. Only measures reach the driver, never texts. Returns None when no
+    them or about ``labelled_rows``, give the trusted positives, so a few labels in a large corpus
+    all count. Labelled poor texts are not needed: the class prior comes from the two samples. Where
+    there are some, the share of good labels is its upper bound. Only measures reach the driver, never texts. Returns None when no
     good text is known.
     """
     marks = stored(labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
@@ -143,7 +160,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     if not good.any() or not chosen.any():
         return None
     every = np.stack(rows["measures"])
-    return fit_non_negative(every[good], every[chosen], min(float(good.sum() / marked.sum()), 0.99))
+    prior = min(class_prior(every[good], every[chosen]), float(good.sum() / marked.sum()))
+    return fit_non_negative(every[good], every[chosen], prior)
 
 
 def quality_score(model: QualityModel | None, text: Column) -> Column:
