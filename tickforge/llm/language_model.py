@@ -3,12 +3,14 @@
 The probability of a word is that of its class in the context, times that of the word in its
 class. Classes go by a word's last two bytes, which follow its language and form. A softmax over
 the classes adds up the weights of the context's features: the word before, the class before
-that (a skip feature), and the pair of both classes. Inside a class, words have their add-one
-share of the training counts, with room for one unknown word.
+that (a skip feature), and the pair of both classes. Inside a class, a second softmax chooses one
+of its hash buckets by the word before and the classes of both words before. Words have their
+add-one share of their bucket's training counts, with room for one unknown word.
 
 Since features are hashed, the corpus holds a bounded number of different contexts. Spark sums
-the class counts of every context over all training text, and each gradient step runs over
-those sums.
+their counts over all training text, and each gradient step runs over those sums. The second
+softmax falls into one small problem for each pair of neighbouring classes, which are fitted in
+parallel.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -32,6 +35,12 @@ FEATURES = CLASSES * BUCKETS + CLASSES + CLASSES * CLASSES + 1
 ACTIVE = 4              # features that are on in any context
 STEPS = 10
 
+# Cells of a pair of neighbouring classes, for counts and weights alike: the bucket of the word before
+# with the class before that, with the bucket of the next word, and that class with the next bucket.
+PARTS_OF_PAIR = (BUCKETS * CLASSES, BUCKETS * BUCKETS, CLASSES * BUCKETS)
+PAIR_CELLS = sum(PARTS_OF_PAIR)
+PULL = 1.0              # how strongly bucket weights are held near zero, in counts
+
 # The most frequent words are looked up in each task; counts of the rest are joined.
 FREQUENT_WORDS = 1 << 18
 COUNT_RUNS = 16
@@ -54,6 +63,11 @@ def tokens(run: Run) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
+def buckets(keys: np.ndarray) -> np.ndarray:
+    """Number of each word's bucket, counted over all classes."""
+    return (keys & (CLASSES - 1)) * BUCKETS + ((keys >> 5) & (BUCKETS - 1))
+
+
 def contexts(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Number of each token's context: the hashed word before it and the class before that."""
     before, skipped = np.roll(keys, 1), np.roll(keys, 2) & (CLASSES - 1)
@@ -61,8 +75,7 @@ def contexts(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     before[first] = END
     skipped[first] = 0
     skipped[(first + 1)[first + 1 < bounds[1:]]] = 0
-    word = (before & (CLASSES - 1)) * BUCKETS + ((before >> 5) & (BUCKETS - 1))
-    return word * CLASSES + skipped
+    return buckets(before) * CLASSES + skipped
 
 
 def context_features(context: np.ndarray) -> np.ndarray:
@@ -73,6 +86,16 @@ def context_features(context: np.ndarray) -> np.ndarray:
     return np.column_stack([word, base + skipped, base + CLASSES + pair, np.full(len(context), FEATURES - 1)])
 
 
+def pair_cells(context: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The three cells that each token and its context touch."""
+    word, skipped = context // CLASSES, context % CLASSES
+    before, after = word % BUCKETS, (keys >> 5) & (BUCKETS - 1)
+    first = (word // BUCKETS * CLASSES + (keys & (CLASSES - 1))) * PAIR_CELLS
+    second = first + PARTS_OF_PAIR[0]
+    return first + before * CLASSES + skipped, second + before * BUCKETS + after, \
+        second + PARTS_OF_PAIR[1] + skipped * BUCKETS + after
+
+
 def class_log_chances(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
     """Natural log probability of every class in each context."""
     total = weights[context_features(context)].sum(axis=1)
@@ -98,25 +121,64 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-CLASS_COLUMNS = [f"class_{i}" for i in range(CLASSES)]
-
-
-def context_counts(texts: DataFrame) -> DataFrame:
-    """``context, class_0, ...``: how often each class follows each context in all of ``texts``."""
+def cell_counts(texts: DataFrame) -> DataFrame:
+    """``cell, n``: how often the tokens of ``texts`` touch each cell."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CONTEXTS * CLASSES, dtype=np.int64)
+        total = np.zeros(CLASSES * CLASSES * PAIR_CELLS, dtype=np.int64)
         for batch in batches:
             for run in text_runs(batch.column(0), lower=True):
                 keys, bounds = tokens(run)
-                cells, n = np.unique(contexts(keys, bounds) * CLASSES + (keys & (CLASSES - 1)), return_counts=True)
-                total[cells] += n
-        total = total.reshape(CONTEXTS, CLASSES)
-        seen = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(total[seen, i]) for i in range(CLASSES))],
-                                         names=["context", *CLASS_COLUMNS])
-    schema = ", ".join(f"{c} long" for c in ["context", *CLASS_COLUMNS])
-    return texts.select("text").mapInArrow(count, schema).groupBy("context") \
-        .agg(*(F.sum(c).alias(c) for c in CLASS_COLUMNS))
+                for cells in pair_cells(contexts(keys, bounds), keys):
+                    np.add.at(total, cells, 1)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["cell", "n"])
+    return texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")) \
+        .select(F.floor(F.col("cell") / PAIR_CELLS).alias("pair"), (F.col("cell") % PAIR_CELLS).alias("cell"), "n")
+
+
+CLASS_COLUMNS = [f"class_{i}" for i in range(CLASSES)]
+
+
+def context_counts(cells: DataFrame) -> DataFrame:
+    """``context, class_0, ...``: how often each class follows each context."""
+    before = F.floor(F.col("pair") / CLASSES)
+    return cells.where(F.col("cell") < PARTS_OF_PAIR[0]) \
+        .groupBy((before * PARTS_OF_PAIR[0] + F.col("cell")).alias("context")) \
+        .agg(*(F.sum(F.when(F.col("pair") % CLASSES == i, F.col("n")).otherwise(0)).alias(c)
+               for i, c in enumerate(CLASS_COLUMNS)))
+
+
+def fit_buckets(cells: DataFrame, shares: np.ndarray, steps: int = STEPS) -> np.ndarray:
+    """Log chance of a bucket in its class and context, as a sum over the token's three cells and
+    the bucket's own log share in ``shares``.
+
+    Each pair of neighbouring classes has its own weights and a fixed number of counts, so Spark
+    fits all pairs in parallel. The first cell holds what makes the chances add up to one.
+    """
+    def fit_pair(counts: pd.DataFrame) -> pd.DataFrame:
+        n = np.zeros(PAIR_CELLS)
+        n[counts["cell"]] = counts["n"]
+        seen, by_word, by_skip = np.split(n, np.cumsum(PARTS_OF_PAIR)[:2])
+        seen, by_word, by_skip = seen.reshape(BUCKETS, CLASSES), by_word.reshape(BUCKETS, -1), by_skip.reshape(CLASSES, -1)
+        pair = int(counts["pair"].iloc[0])
+        own = shares[pair % CLASSES * BUCKETS:][:BUCKETS]
+        of_word, of_skip = np.zeros(by_word.shape), np.zeros(by_skip.shape)
+
+        def totals() -> tuple[np.ndarray, np.ndarray]:
+            chance = np.exp((own + of_word)[:, None, :] + of_skip[None, :, :])
+            return chance, chance.sum(axis=2)
+        for _ in range(steps):
+            chance, total = totals()
+            chance *= (seen / total)[:, :, None]
+            for weights, observed, expected in ((of_word, by_word, chance.sum(axis=1)), (of_skip, by_skip, chance.sum(axis=0))):
+                weights += np.clip((observed - expected - PULL * weights) / (expected + PULL), -1, 1) / 2
+        cells = np.concatenate([-np.log(totals()[1]).ravel(), of_word.ravel(), of_skip.ravel()])
+        return pd.DataFrame({"pair": [pair], "cells": [cells.astype(np.float32).tobytes()]})
+
+    weights = np.zeros((CLASSES * CLASSES, PAIR_CELLS), dtype=np.float32)
+    for pair, fitted in cells.groupBy("pair").applyInPandas(fit_pair, "pair long, cells binary").collect():
+        weights[pair] = np.frombuffer(fitted, dtype=np.float32)
+    return weights.ravel()
 
 
 def fit_classes(counts: DataFrame, steps: int = STEPS) -> np.ndarray:
@@ -156,13 +218,14 @@ def fit_classes(counts: DataFrame, steps: int = STEPS) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Class weights, word counts, and the totals that turn counts into probabilities."""
+    """Weights, word counts, and the totals that turn counts into probabilities."""
 
-    weights: np.ndarray
+    weights: np.ndarray          # of classes
+    cells: np.ndarray            # of buckets, by cell
     counts: DataFrame            # key, n
     frequent: np.ndarray         # sorted keys of the most frequent words
     frequent_n: np.ndarray
-    class_total: np.ndarray      # per class: tokens + distinct words + 1
+    class_total: np.ndarray      # per class: sum of the totals of its buckets, tokens + distinct words + 1 each
     n_tokens: int
     n_words: int
 
@@ -184,15 +247,20 @@ def _frequent_from(counts: DataFrame) -> int:
 def fit(texts: DataFrame) -> LanguageModel:
     """Learn from all rows of ``texts`` (column ``text``)."""
     counts = stored(word_counts(texts), "word-counts")
-    by_class = {r["kind"]: (r["n"], r["words"]) for r in
-                counts.groupBy(F.col("key").bitwiseAND(CLASSES - 1).alias("kind"))
-                .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()}
+    kind, bucket = F.col("key").bitwiseAND(CLASSES - 1), F.shiftright("key", 5).bitwiseAND(BUCKETS - 1)
+    sums = counts.groupBy((kind * BUCKETS + bucket).alias("bucket")) \
+        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
+    totals = np.ones(CLASSES * BUCKETS)
+    for bucket, n, words in sums:
+        totals[bucket] += n + words
+    class_total = totals.reshape(CLASSES, BUCKETS).sum(axis=1)
     frequent = counts.where(F.col("n") >= _frequent_from(counts)).toPandas().sort_values("key")
-    weights = fit_classes(stored(context_counts(texts), "context-counts"))
+    cells = stored(cell_counts(texts), "cell-counts")
     return LanguageModel(
-        weights, counts, frequent["key"].to_numpy(dtype=np.int64), frequent["n"].to_numpy(dtype=np.int64),
-        np.array([sum(by_class.get(i, (0, 0))) + 1 for i in range(CLASSES)], dtype=float),
-        sum(n for n, _ in by_class.values()), sum(words for _, words in by_class.values()))
+        fit_classes(stored(context_counts(cells), "context-counts")),
+        fit_buckets(cells, np.log(totals / np.repeat(class_total, BUCKETS))),
+        counts, frequent["key"].to_numpy(dtype=np.int64), frequent["n"].to_numpy(dtype=np.int64), class_total,
+        sum(r["n"] for r in sums), sum(r["words"] for r in sums))
 
 
 PARTS = "n_tokens long, n_known long, count_log double, class_log double, rare array<long>"
@@ -206,11 +274,11 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored alike, and a model of no text gives every word the same chance. Only ``doc_id`` and
     ``text`` are read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.frequent_n))
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.frequent_n, model.cells))
     weights, class_log_total = model.weights, np.log10(model.class_total)
 
     def measure(column: pa.Array) -> pa.Array:
-        frequent, frequent_n = shared.value
+        frequent, frequent_n, cells = shared.value
         parts: list[list[np.ndarray]] = [[np.zeros(0)] for _ in range(4)]
         rare, rare_counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         for run in text_runs(column, lower=True):
@@ -220,9 +288,11 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
             place = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
             held = frequent[place] == keys if len(frequent) else np.zeros(len(keys), dtype=bool)
             n = np.where(held, frequent_n[place], 0) if len(frequent) else np.zeros(len(keys))
-            seen, nth = np.unique(contexts(keys, bounds), return_inverse=True)
-            kind = keys & (CLASSES - 1)
-            chance = class_log_chances(weights, seen)[nth, kind] / np.log(10) - class_log_total[kind]
+            context, kind = contexts(keys, bounds), keys & (CLASSES - 1)
+            seen, nth = np.unique(context, return_inverse=True)
+            chance = class_log_chances(weights, seen)[nth, kind] + sum(cells[c] for c in pair_cells(context, keys))
+            # A bucket's share in its class and a word's share in its bucket leave the class total only.
+            chance = chance / np.log(10) - class_log_total[kind]
             for part, values in zip(parts, (np.diff(bounds), total(held), total(np.log10(n + 1)), total(chance))):
                 part.append(values)
             rare.append(keys[~held])

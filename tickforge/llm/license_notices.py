@@ -15,6 +15,8 @@ _NAMES = {
     "ISC": ["the ISC License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL 2.0", "MPL 2.0"],
     "CC0-1.0": ["CC0 1.0"],
+    "Zlib": ["the zlib License"],
+    "Unlicense": ["the Unlicense"],
 }
 for _id, _long, _short, _version in [
         ("GPL-2.0", "GNU General Public License", "GPL", "2"), ("GPL-3.0", "GNU General Public License", "GPL", "3"),
@@ -78,6 +80,14 @@ _TEXTS = {
         "This file is subject to the terms of the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at"],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this software must "
+        "not be misrepresented; you must not claim that you wrote the original software."],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+        "purpose, commercial or non-commercial, and by any means."],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0."],
     "GPL-2.0": ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
     "GPL-3.0": ["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],

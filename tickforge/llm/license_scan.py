@@ -27,10 +27,23 @@ CONTAINMENT = 0.8
 BROADCAST_PAIRS = 200_000
 
 
+TAG = "SPDX-License-Identifier:"
+# A license of an expression up to the operator after it: after the tag, or where the last match ended.
+OPERAND = rf"({TAG}|\G(?!^))([\s(]*[\w.+-]+(?:\s+WITH\s+[\w.-]+)?[)\s]*)\s(?:OR|AND)\s"
+
+
 def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
+def spelled_out(text: Column) -> Column:
+    """Texts in which every license of an expression such as ``MIT OR Apache-2.0`` has a tag of its own.
+    ``License:`` reads as such a tag."""
+    tagged = F.regexp_replace(text, r"\b[Ll]icense:", TAG)
+    return F.when(F.contains(text, F.lit("icense:")) | F.contains(text, F.lit(TAG)),
+                  F.regexp_replace(tagged, OPERAND, f"$1$2 {TAG} ")).otherwise(text)
+
+
 def _pairs(df: DataFrame, *keep: str) -> DataFrame:
     """One row per pair of neighbouring words: ``place`` from 0, and ``pair`` in small letters."""
     after = F.get("words", F.col("place") + 1)
@@ -76,7 +89,7 @@ def license_matches(docs: DataFrame, templates: DataFrame, containment: float =
     known = _known(templates, containment)
     sought = known.select("span", F.explode("template").alias("pair")).groupBy("pair").agg(F.collect_set("span").alias("spans"))
     small = sought.count() <= BROADCAST_PAIRS
-    found = _pairs(docs.select(F.md5("text").alias("text_key"), words(F.col("text")).alias("words")), "text_key") \
+    found = _pairs(docs.select(F.md5("text").alias("text_key"), words(spelled_out(F.col("text"))).alias("words")), "text_key") \
         .join(F.broadcast(sought) if small else sought, "pair")
     inside = found.select("text_key", "place", "pair", F.explode("spans").alias("span")) \
         .withColumn("half", F.floor(F.col("place") / F.col("span"))) \
@@ -97,7 +110,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     """``doc_id, n_licenses, licenses``, one row per document, with the names sorted.
 
     Null and empty texts hold no notice; repeated rows get equal results; templates of fewer than
-    two words match nothing, and a license may have any number of templates. Only ``doc_id`` and
+    two words match nothing, and a license may have any number of templates. An empty table gives none,
+    and long texts are read in windows to their end. Only ``doc_id`` and
     ``text`` are read.
     """
     found = license_matches(docs, templates).groupBy("text_key").agg(F.array_sort(F.collect_set("license")).alias("licenses"))

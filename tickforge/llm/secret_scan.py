@@ -58,13 +58,31 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _strings(text: str, known: list[tuple[int, int, int]]) -> list[re.Match]:
     """Long strings with a letter (a bare number is no key) that touch no known span."""
-    return [m for m in RANDOM.finditer(text) if re.search("[A-Za-z]", m[0])
-            and not any(start < m.end() and m.start() < end for start, _, end in known)]
+    found, nth, reach = [], 0, 0
+    for m in RANDOM.finditer(text):
+        while nth < len(known) and known[nth][0] < m.end():
+            reach, nth = max(reach, known[nth][2]), nth + 1
+        if reach <= m.start() and re.search("[A-Za-z]", m[0]):
+            found.append(m)
+    return found
+
+
+def identifiers(text: str) -> list[str]:
+    """Names as programs write them, made of a text's own words: three words of every 24, in turn in
+    camel case, snake case, as a path, and as a dated slug."""
+    words = re.findall("[A-Za-z]{3,12}", text)
+    names = []
+    for i in range(0, len(words) - 2, 24):
+        three, style = [w.lower() for w in words[i:i + 3]], i // 24 % 4
+        date = f"20{i % 31:02}-{i % 12 + 1:02}-{i % 28 + 1:02}"
+        names.append(three[0] + "".join(w.capitalize() for w in three[1:]) if style == 0 else
+                     ("_", "/", "-")[style - 1].join([date, *three] if style == 3 else three))
+    return names
 
 
 def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``value, secret`` from about ``documents`` texts chosen by hash: strings that a fixed
-    pattern marks as secrets, and the long words and identifiers elsewhere."""
+    pattern marks as secrets; the long words elsewhere and identifiers made of the text's words."""
     share = min(1.0, documents / max(docs.count(), 1))
     chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("secret sample")), F.lit(1_000_000)) < int(share * 1_000_000 + 1))
 
@@ -74,7 +92,8 @@ def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Data
             known = fixed_spans(text or "")
             rows = [{"value": s, "secret": True} for start, _, end in known
                     for s in [re.split("[^A-Za-z0-9+/_=-]", text[start:end].strip("\"'"))[-1]] if len(s) >= 16]
-            out.append(rows + [{"value": m[0], "secret": False} for m in _strings(text or "", known)])
+            ordinary = [m[0] for m in _strings(text or "", known)] + identifiers(text or "")
+            out.append(rows + [{"value": value, "secret": False} for value in ordinary])
         return pa.array(out, pa.list_(pa.struct([("value", pa.string()), ("secret", pa.bool_())])))
 
     found = F.arrow_udf(label, "array<struct<value: string, secret: boolean>>")
@@ -115,7 +134,7 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """``doc_id, secrets``, one row per document; null and empty texts have no spans, repeated
-    rows are scanned alike, and only ``doc_id`` and ``text`` are read."""
+    rows are scanned alike, an empty table gives none, the time for a long text grows with its length, and only ``doc_id`` and ``text`` are read."""
     return docs.select("doc_id", secret_spans(F.col("text"), model).alias("secrets"))
 
 
