@@ -89,20 +89,21 @@ TRADE_KEYS = (("E", "integer"), ("s", "string"), ("p", "string"), ("q", "string"
               ("t", "integer"))
 
 
-def trades_from_payload(df: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Silver rows read from a trade payload variant column.
+def trades_from_payload(df: DataFrame, payload_col: str = "payload", keep: Iterable[str] = ()) -> DataFrame:
+    """Silver rows read from a trade payload variant column, after the columns to ``keep``.
 
     ``E`` (integer epoch ms) becomes ``timestamp``, ``s`` the symbol as sent,
     ``p`` and ``q`` decimal strings become doubles, ``m`` and ``t`` pass
     through. A value of the wrong JSON type reads as null; keys are
     case-sensitive, so ``T`` and ``M`` are ignored.
     """
-    keys = df.select(*[member(F.col(payload_col), k).alias(f"_{k}_") for k, _ in TRADE_KEYS])
+    keys = df.select(*keep, *[member(F.col(payload_col), k).alias(f"_{k}_") for k, _ in TRADE_KEYS])
     kind = dict(TRADE_KEYS)
 
     def typed(k: str) -> Column:
         return typed_value(F.col(f"_{k}_"), kind[k])
     return keys.select(
+        *keep,
         event_time(typed("E")).alias("timestamp"),
         typed("s").alias("symbol"),
         to_number(typed("p")).alias("price"),
@@ -119,13 +120,14 @@ def parse_trades(bronze: DataFrame, payload_col: str = "payload") -> DataFrame:
                                "_payload")
 
 
-def feed_to_silver(feed: DataFrame, value_col: str = "value") -> DataFrame:
+def feed_to_silver(feed: DataFrame, value_col: str = "value", keep: Iterable[str] = ()) -> DataFrame:
     """Feed messages straight to Silver rows: unwrap, keep trades, read their fields.
 
-    Each message is parsed once; the payload variant feeds the field reads.
+    Each message is parsed once; the payload variant feeds the field reads. Columns of the feed
+    named in ``keep`` come first.
     """
     kept = rows_where(classify_messages(feed, value_col), F.col("outcome") == TRADE)
-    return trades_from_payload(kept)
+    return trades_from_payload(kept, keep=keep)
 
 
 def select_symbols(trades: DataFrame, symbols: Iterable[str] = DEFAULT_SYMBOLS) -> DataFrame:
