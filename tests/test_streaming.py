@@ -173,6 +173,13 @@ def test_stream_plans_match_sql(spark, sf001, plan, sql):
     assert_matches_sql(plan(spark, sf001), sf001, sql)
 
 
+def test_streams_read_tables_of_many_files(spark, sf001, tmp_path):
+    trades = spark.read.parquet(f"{sf001}/trades.parquet")
+    trades.repartition(3).write.parquet(f"{tmp_path}/trades.parquet")
+    assert PS.silver_as_stream(spark, str(tmp_path)).count() == trades.count() > 0
+    assert_matches_sql(PS.gold_stream_complete(spark, str(tmp_path)), sf001, PS.GOLD_STREAM_COMPLETE_SQL)
+
+
 def test_published_log_holds_every_trade_payload(spark, sf001):
     published = PI.bronze_publish(spark, sf001)
     kept = PI.ingest.keep_trades(PI.feed(spark, sf001))
