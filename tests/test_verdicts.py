@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tickforge.operators import anomaly as A
 from tickforge.operators import forest as FO
 from tickforge.operators import versions as V
-from tickforge.operators.verdicts import FOREVER, changed_trees, commit_verdicts, first_alerts
+from tickforge.operators.verdicts import FOREVER, _count_below, changed_trees, commit_verdicts, first_alerts
 from tickforge.plans import anomaly as PA
 from tickforge.streaming.alerts import start_alert_stream
 
@@ -88,6 +88,37 @@ def test_trees_do_not_depend_on_each_other():
     assert (FO.path_lengths(every, X)[:, [4, 70]] == FO.path_lengths(some, X)).all() and k == FO.SAMPLE_SIZE
 
 
+def test_path_lengths_equal_a_walk_from_node_to_node():
+    rng = np.random.default_rng(4)
+    X = np.c_[np.round(rng.normal(100, 3, 700)), rng.exponential(5, 700)]
+    nodes, _, _ = FO.forest_from_pool(rng.integers(0, 2 ** 62, 700), X, 5, 6)
+    at = {(t, n): i for i, (t, n) in enumerate(zip(nodes["tree"], nodes["node"]))}
+
+    def walk(row, tree):
+        i = at[tree, 0]
+        while nodes["feature"][i] >= 0:
+            i = at[tree, nodes["left"][i] + (row[nodes["feature"][i]] >= nodes["threshold"][i])]
+        return round((nodes["depth"][i] + FO.average_path([nodes["size"][i]])[0]) * FO.PATH_UNIT)
+    rows = np.r_[X[:60], X[:5] * 3, -X[:5]]
+    assert FO.path_lengths(nodes, rows).tolist() == [[walk(row, tree) for tree in range(6)] for row in rows]
+
+
+def test_trees_of_many_commits_are_grown_together(monkeypatch):
+    rng = np.random.default_rng(6)
+    n, commits = 2000, 200
+    bars = pd.DataFrame({"symbol": "BIG", "role": "bar", "since": np.maximum(np.arange(n) - n + commits, 0) + 1, "until": FOREVER,
+                         "key": rng.integers(0, 2 ** 62, n), "close": rng.normal(100, 1, n), "total_volume": rng.exponential(5, n)})
+    moments = bars.iloc[1 - commits:].assign(role="moment", key=9)
+    calls, grow = [], FO.grow_forest
+    monkeypatch.setattr(FO, "grow_forest", lambda *args: calls.append(len(args[0])) or grow(*args))
+    below = _count_below(pd.concat([moments, bars, bars.assign(role="draw")]))
+    assert len(below) == commits - 1 and len(calls) < commits / 20
+    last = bars[bars["since"] <= moments["since"].iloc[-1]]
+    nodes, _, _ = FO.forest_from_pool(last["key"].to_numpy(), last[list(FO.FEATURES)].to_numpy(), 9)
+    total = FO.path_lengths(nodes, last[list(FO.FEATURES)].to_numpy()).sum(axis=1)
+    assert below["below"].iloc[-1] == (total > total[-1]).sum()
+
+
 def test_an_alert_batch_reads_only_the_symbols_of_its_commits(spark, tmp_path):
     rows, commits = _history(spark, [30, 1, 1])
     other = rows.where("commit_version = 1").withColumn("symbol", F.lit("QUIET"))
