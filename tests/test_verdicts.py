@@ -9,6 +9,7 @@ from tickforge.operators import forest as FO
 from tickforge.operators import versions as V
 from tickforge.operators.verdicts import FOREVER, _count_below, changed_trees, commit_verdicts, first_alerts
 from tickforge.plans import anomaly as PA
+from tickforge.streaming import alerts
 from tickforge.streaming.alerts import start_alert_stream
 
 
@@ -135,3 +136,23 @@ def test_an_alert_batch_reads_only_the_symbols_of_its_commits(spark, tmp_path):
     alerts = {(r.symbol, r.commit_version) for r in spark.read.parquet(f"{tmp_path}/alerts").collect()}
     assert alerts == {(r.symbol, r.version) for r in commit_verdicts(rows).collect() if r.anomaly_detected and r.version > 1}
     assert alerts
+
+
+def test_an_alert_batch_with_many_symbols_joins_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alerts, "NAMED_SYMBOLS", 1)
+    rows, commits = _history(spark, [30, 1, 1])
+    both = rows.union(rows.withColumn("symbol", F.lit("TWIN")))
+    quiet = rows.where("commit_version = 1").withColumn("symbol", F.lit("QUIET"))
+    history = spark.createDataFrame([(v, v) for v in (2, 3)], "version long, committed_at long")
+    history.write.parquet(f"{tmp_path}/commits")
+    asked = []
+
+    def rows_as_of(version, after=None, symbol=None):
+        asked.append((version, after, symbol))
+        return V.listed_rows(both.union(quiet), commits, version, after, symbol)
+    stream = spark.readStream.schema(history.schema).parquet(f"{tmp_path}/commits")
+    start_alert_stream(stream, rows_as_of, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint", {"availableNow": True}).awaitTermination()
+    assert asked == [(3, 1, None), (3, None, None)]
+    found = {(r.symbol, r.commit_version) for r in spark.read.parquet(f"{tmp_path}/alerts").collect()}
+    assert found == {(r.symbol, r.version) for r in commit_verdicts(both).collect() if r.anomaly_detected and r.version > 1}
+    assert found
