@@ -99,6 +99,26 @@ def test_versioned_table_keeps_columns_and_empty_symbols(spark, tmp_path):
     assert rows == {("", 1): 5, (None, 1): 6, ("A", 1): 7, ("", 2): None, (None, 2): None, ("A", 2): None}
 
 
+def test_files_of_a_commit_stay_few_with_many_symbols(spark, tmp_path):
+    table = VersionedTable.at(spark, str(tmp_path / "table"))
+    rows = spark.range(1000).selectExpr("concat('S', id) AS symbol", "cast(id AS double) AS close")
+    table.bootstrap(rows.schema, ("symbol",))
+    table.commit_batch(rows, "w", 0, partition_by=("symbol",))
+    assert table.snapshot().count() == 1000
+    assert len(spark.read.parquet(f"{table.rows_path}/commit_version=1").inputFiles()) <= 64
+    assert sorted(r.close for r in table.snapshot(symbol=["S7", "S999"]).collect()) == [7.0, 999.0]
+
+
+def test_reads_of_one_symbol_find_folders_of_earlier_releases(spark, tmp_path):
+    table = VersionedTable.at(spark, str(tmp_path / "table"))
+    rows = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "symbol string, close double")
+    (rows.selectExpr("*", "1L AS commit_version", "'old' AS attempt", "concat('=', symbol) AS folder_symbol")
+     .write.partitionBy("commit_version", "attempt", "folder_symbol").parquet(table.rows_path))
+    table._append_commit(1, "STREAMING UPDATE", "Append", rows.schema, ("symbol",), "old", "w", 0)
+    table.commit_batch(rows, "w", 1, partition_by=("symbol",))
+    assert sorted(map(tuple, table.snapshot(symbol=["A"]).collect())) == [("A", 1.0, 1), ("A", 1.0, 2)]
+
+
 def test_reads_of_one_symbol_skip_the_other_folders(spark, tmp_path):
     table = VersionedTable.at(spark, str(tmp_path / "table"))
     rows = spark.createDataFrame([("A", 1.0), ("B", 2.0), ("", 3.0), (None, 4.0)], "symbol string, close double")
